@@ -53,6 +53,15 @@ MESSAGE_SCHEMA = T.StructType(
     + [T.StructField(CORRUPT_FIELD, T.StringType())]
 )
 
+# The same struct with one distinct name per field. Casting a struct to a
+# struct keeps fields by position, so the parsed message is re-labelled
+# without ever resolving e/E, t/T or m/M by name, which is ambiguous unless the
+# session is case-sensitive.
+LABELLED_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType()) for name, _, _ in TRADE_FIELDS]
+    + [T.StructField(CORRUPT_FIELD, T.StringType())]
+)
+
 # One JSON object, optionally surrounded by white space.
 _OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
@@ -78,7 +87,8 @@ def decode_payload(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
 
 
 def _parsed(text: Column) -> Column:
-    return F.from_json(text, MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+    parsed = F.from_json(text, MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+    return parsed.cast(LABELLED_SCHEMA)
 
 
 def _bad_amount(raw: Column) -> Column:
@@ -96,13 +106,17 @@ def with_message_outcome(messages: DataFrame, text: str = "json") -> DataFrame:
     t = F.col(text)
     msg = F.col("msg")
     is_object = t.rlike(_OBJECT_SHAPE) & msg.isNotNull() & msg[CORRUPT_FIELD].isNull()
+    # The parsed struct comes out of a one-element explode: filters on the
+    # outcome cannot be pushed below a generator, so each message is parsed
+    # once instead of once per reference to a field.
+    parsed = messages.select("*", F.explode(F.array(_parsed(t))).alias("msg"))
     outcome = (
         F.when(~is_object, F.lit(NOT_OBJECT))
-        .when(_bad_amount(msg["p"]) | _bad_amount(msg["q"]), F.lit(BAD_AMOUNT))
-        .when(msg["p"].isNull() | msg["q"].isNull(), F.lit(MISSING_AMOUNT))
+        .when(_bad_amount(msg["price"]) | _bad_amount(msg["qty"]), F.lit(BAD_AMOUNT))
+        .when(msg["price"].isNull() | msg["qty"].isNull(), F.lit(MISSING_AMOUNT))
         .otherwise(F.lit(ACCEPTED))
     )
-    return messages.withColumn("msg", _parsed(t)).withColumn("outcome", outcome)
+    return parsed.withColumn("outcome", outcome)
 
 
 def _typed(raw: Column, spark_type: str) -> Column:
@@ -117,8 +131,8 @@ def _typed(raw: Column, spark_type: str) -> Column:
 
 def _trade_columns(default: str | None) -> list[Column]:
     cols = []
-    for name, key, spark_type in TRADE_FIELDS:
-        raw = F.col("msg")[key]
+    for name, _, spark_type in TRADE_FIELDS:
+        raw = F.col("msg")[name]
         if default is not None:
             raw = F.coalesce(raw, F.lit(default))
         cols.append(_typed(raw, spark_type).alias(name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tradeflow.plans import landed
+from tradeflow.plans import landed, market, wire
 
 JOBS = {
     "typed_ticks": landed.typed_ticks,
@@ -29,4 +29,27 @@ JOBS = {
     "running_stats_any_legs": landed.running_stats_any_legs,
     "rolling_stddev": landed.rolling_stddev,
     "cross_rate_alerts": landed.cross_rate_alerts,
+    "decode_payload": wire.decode_payload,
+    "parse_trades_strict": wire.parse_trades_strict,
+    "parse_trades_defaulted": wire.parse_trades_defaulted,
+    "reject_invalid_messages": wire.reject_invalid_messages,
+    "message_quality_daily": wire.message_quality_daily,
+    "offset_audit": wire.offset_audit,
+    "replay_offset_range": wire.replay_offset_range,
+    "merge_trade_feeds": wire.merge_trade_feeds,
+    "encode_results": wire.encode_results,
+    "published_vwap_hourly": wire.published_vwap_hourly,
+    "read_results_latest": wire.read_results_latest,
+    "order_fill_summary": market.order_fill_summary,
+    "price_jump_trades": market.price_jump_trades,
+    "trade_bursts": market.trade_bursts,
+    "approx_distinct_orders": market.approx_distinct_orders,
+    "approx_price_median": market.approx_price_median,
+    "ingest_latency_quantiles": market.ingest_latency_quantiles,
+    "usdq_trade_value": market.usdq_trade_value,
+    "usdq_volume_daily": market.usdq_volume_daily,
+    "top_symbols_by_notional": market.top_symbols_by_notional,
+    "route_discovery": market.route_discovery,
+    "implied_usdq_values": market.implied_usdq_values,
+    "arbitrage_triangles": market.arbitrage_triangles,
 }
