@@ -74,3 +74,25 @@ def cross_rate_alerts(rates: DataFrame, k: float = 3.0, value: str = "cross_rate
         "target", "window_start", value, "prior_mean", "prior_stddev",
         ((F.col(value) - F.col("prior_mean")) / F.col("prior_stddev")).alias("z"),
     )
+
+
+def cross_rate_forecast(rates: DataFrame, k: int = 10, value: str = "cross_rate") -> DataFrame:
+    """One-step-ahead forecast of each target's rate from its earlier intervals only.
+
+    The model is a log-random walk with drift: the forecast for an interval is
+    the previous rate times exp(mean log change over the previous ``k``
+    changes). Rows whose forecast exists also carry the realised error and
+    the error of the naive forecast (the previous rate), so accuracy can be
+    judged against the no-change baseline on held-out later intervals.
+    """
+    order = Window.partitionBy("target").orderBy("window_start")
+    with_prev = rates.select("target", "window_start", value, F.lag(value).over(order).alias("_prev"))
+    with_change = with_prev.withColumn(
+        "_log_change", F.when((F.col("_prev") > 0) & (F.col(value) > 0), F.log(F.col(value) / F.col("_prev"))))
+    drift = F.avg("_log_change").over(order.rowsBetween(-k, -1))
+    out = with_change.select(
+        "target", "window_start", value, F.col("_prev").alias("previous_rate"),
+        (F.col("_prev") * F.exp(drift)).alias("forecast"),
+    )
+    return out.withColumn("error", F.col(value) - F.col("forecast")).withColumn(
+        "naive_error", F.col(value) - F.col("previous_rate"))

@@ -52,4 +52,6 @@ JOBS = {
     "route_discovery": market.route_discovery,
     "implied_usdq_values": market.implied_usdq_values,
     "arbitrage_triangles": market.arbitrage_triangles,
+    "trade_sql_view": landed.trade_sql_view,
+    "cross_rate_forecast": landed.cross_rate_forecast,
 }

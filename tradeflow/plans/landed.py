@@ -127,3 +127,29 @@ def rolling_stddev(spark: SparkSession, data_dir: str, interval: str = "10 secon
 
 def cross_rate_alerts(spark: SparkSession, data_dir: str, interval: str = "10 seconds", k: float = 3.0) -> DataFrame:
     return stats.cross_rate_alerts(cross_rate(spark, data_dir, interval), k)
+
+
+TRADE_VIEW = "trades"
+
+SYMBOL_SUMMARY_SQL = f"""
+    SELECT symbol,
+           count(*) AS trades,
+           CAST(sum(price * qty) AS DOUBLE) AS sum_notional,
+           CAST(sum(qty) AS DOUBLE) AS sum_qty,
+           try_divide(CAST(sum(price * qty) AS DOUBLE), CAST(sum(qty) AS DOUBLE)) AS vwap,
+           min(trade_time) AS first_trade_time,
+           max(trade_time) AS last_trade_time
+    FROM {TRADE_VIEW}
+    GROUP BY symbol
+"""
+
+
+def trade_sql_view(spark: SparkSession, data_dir: str, view: str = TRADE_VIEW) -> DataFrame:
+    """Registers the counted trades as the temporary view ``view`` for users' own SQL and
+    returns an example query over it: the per-symbol VWAP summary."""
+    counted(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(SYMBOL_SUMMARY_SQL.replace(f"FROM {TRADE_VIEW}", f"FROM {view}"))
+
+
+def cross_rate_forecast(spark: SparkSession, data_dir: str, interval: str = "10 seconds", k: int = 10) -> DataFrame:
+    return stats.cross_rate_forecast(cross_rate(spark, data_dir, interval), k)

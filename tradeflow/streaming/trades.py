@@ -393,3 +393,62 @@ def results_relay(records: DataFrame, checkpoint: str, fmt: str = "console", pat
         writer = writer.option("path", path)
     writer = writer.options(**(options or {}))
     return sinks.with_trigger(writer, trigger or {"continuous": "1 second"}).start()
+
+
+# --- fan-out and previews ------------------------------------------------------------
+
+def preview_batches(df: DataFrame, path: str, checkpoint: str, stage: str, rows: int = 10,
+                    output_mode: str = "append", trigger: dict | None = None, console: bool = False) -> StreamingQuery:
+    """The first ``rows`` records of every micro-batch, tagged with ``stage`` and the batch id.
+
+    Written to per-batch folders below ``path`` (and printed when ``console``)
+    for a live look; the limit is the point of a preview.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        head = batch.limit(rows)
+        if console:
+            head.show(rows, truncate=False)
+        text = F.to_json(F.struct(*[F.col(c) for c in batch.columns]))
+        head.select(F.lit(stage).alias("stage"), F.lit(batch_id).alias("preview_batch"), text.alias("record")) \
+            .write.mode("overwrite").parquet(f"{path}/stage={stage}/{sinks.BATCH_COLUMN}={batch_id}")
+
+    writer = df.writeStream.queryName(f"preview_{stage}").outputMode(output_mode) \
+        .option("checkpointLocation", checkpoint).foreachBatch(write)
+    return sinks.with_trigger(writer, trigger).start()
+
+
+def fan_out_outputs(spark: SparkSession, records: DataFrame, root: str, trigger: dict | None = None,
+                    trade_schema=None) -> dict[str, StreamingQuery]:
+    """Several outputs from one read of the trade topic.
+
+    One query reads the topic once and appends typed trades to
+    ``root/trades`` (exactly once, file sink). Downstream queries stream that
+    table: the cumulative VWAP publish, the sliding window sums and a preview.
+    The caller waits on them together, e.g. with
+    ``spark.streams.awaitAnyTermination()``.
+    """
+    parsed = parsed_wire(records)
+    queries = {}
+    writer = (parsed.writeStream.queryName("fan_out_trades").outputMode("append").format("parquet")
+              .option("path", f"{root}/trades").option("checkpointLocation", f"{root}/ckpt/trades"))
+    queries["trades"] = sinks.with_trigger(writer, trigger).start()
+    schema = trade_schema or parsed.schema
+    trades = spark.readStream.schema(schema).parquet(f"{root}/trades")
+    contributing = _contributing(trades)
+    ok = F.col("price").isNotNull() & F.col("qty").isNotNull()
+    cumulative = trades.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
+        F.count(F.when(ok, 1)).alias("trades"),
+        F.sum(F.when(ok, F.col("price") * F.col("qty"))).alias("_sn"),
+        F.sum(F.when(ok, F.col("qty"))).alias("_sq"),
+    ).select(F.col("symbol").cast("binary").alias("key"),
+             vwap_ratio("_sn", "_sq").cast("string").cast("binary").alias("value"),
+             "symbol", "trades", vwap_ratio("_sn", "_sq").alias("vwap"))
+    queries["publish"] = sinks.publish_results(cumulative, "fan_out_publish", f"{root}/ckpt/publish", "parquet",
+                                               None, "complete", trigger, f"{root}/published")
+    window = F.window("trade_time", interval_text("10 seconds"), interval_text("5 seconds"))
+    queries["windows"] = sinks.publish_results(_window_sums(contributing, window), "fan_out_windows",
+                                               f"{root}/ckpt/windows", "parquet", None, "complete", trigger,
+                                               f"{root}/windows")
+    queries["preview"] = preview_batches(trades, f"{root}/preview", f"{root}/ckpt/preview", "trades", trigger=trigger)
+    return queries
