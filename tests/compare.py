@@ -70,13 +70,17 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
 
 def _sort_key(s: pd.Series) -> pd.Series:
     if s.dtype == object:
-        return s.map(lambda v: (0, "") if v is None or (isinstance(v, float) and np.isnan(v)) else (1, str(v)))
+        return s.map(lambda v: (0, "") if _missing(v) else (1, str(v)))
     return s
 
 
+def _missing(v) -> bool:
+    return v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and np.isnan(v))
+
+
 def _same(x, y) -> bool:
-    nx = x is None or (isinstance(x, float) and np.isnan(x)) or x is pd.NaT
-    ny = y is None or (isinstance(y, float) and np.isnan(y)) or y is pd.NaT
+    nx = _missing(x)
+    ny = _missing(y)
     if nx or ny:
         return nx and ny
     return x == y
