@@ -46,3 +46,30 @@ def test_running_max(rows, inclusive, width):
     if not inclusive:
         exp["m"] = exp.groupby("k")["v"].transform(lambda s: s.cummax().ffill().shift())
     np.testing.assert_array_equal(got["m"].astype(float).to_numpy(), exp["m"].to_numpy())
+
+
+@pytest.mark.parametrize("chunk", ["1 second", "7 seconds", "1 day"])
+def test_bursts_do_not_depend_on_chunk_width(spark, small_dir, chunk):
+    from compare import assert_same_rows
+
+    from tradeflow.operators import orders, ticks
+    from tradeflow.sources.tables import read_table
+
+    counted = ticks.counted_trades(read_table(spark, small_dir, "trade_ticks"))
+    got = orders.trade_bursts(counted, chunk=chunk).toPandas()
+    reference = orders.trade_bursts(counted, chunk="3650 days").toPandas()
+    assert_same_rows(got, reference)
+
+
+@pytest.mark.parametrize("chunk", ["1 second", "1 day"])
+def test_usdq_conversion_does_not_depend_on_chunk_width(spark, small_dir, chunk):
+    from compare import assert_same_rows
+
+    from tradeflow.operators import ticks, usdq
+    from tradeflow.sources.tables import read_table
+
+    counted = ticks.counted_trades(read_table(spark, small_dir, "trade_ticks"))
+    symbols = read_table(spark, small_dir, "symbols")
+    got = usdq.usdq_trade_value(counted, symbols, chunk=chunk).toPandas()
+    reference = usdq.usdq_trade_value(counted, symbols, chunk="3650 days").toPandas()
+    assert_same_rows(got, reference)

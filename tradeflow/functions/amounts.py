@@ -51,9 +51,16 @@ def notional(price: str | Column = "price", qty: str | Column = "qty") -> Column
     return (col(price) * col(qty)).cast(NOTIONAL_TYPE)
 
 
-def epoch_ms_to_timestamp(ms: str | Column) -> Column:
-    """Epoch milliseconds (bigint) to a UTC timestamp, milliseconds kept."""
-    return F.timestamp_millis(col(ms).cast("bigint"))
+def epoch_ms_to_timestamp(ms: str | Column, whole_seconds: bool = False) -> Column:
+    """Epoch milliseconds (bigint) to a UTC timestamp, milliseconds kept.
+
+    ``whole_seconds`` truncates to the second instead; membership of windows
+    whose length is a whole number of seconds does not change.
+    """
+    millis = col(ms).cast("bigint")
+    if whole_seconds:
+        millis = millis - F.pmod(millis, F.lit(1000))
+    return F.timestamp_millis(millis)
 
 
 def utc_date_of_ms(ms: str | Column) -> Column:

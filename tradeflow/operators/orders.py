@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.amounts import interval_ms, vwap_ratio
-from tradeflow.operators.ordered import previous_in_order, running_max_before
+from tradeflow.operators.ordered import previous_in_order
 
 # Per symbol, trade ids and times are cut into chunks of this width for ordered scans.
 ID_CHUNK = 1 << 16
-TIME_CHUNK = "1 minute"
+TIME_CHUNK = "10 seconds"
 
 
 def order_fill_summary(trades: DataFrame) -> DataFrame:
@@ -57,18 +57,37 @@ def trade_bursts(trades: DataFrame, gap: str | int = "5 seconds", chunk: str | i
     """Each symbol's trades grouped into bursts: maximal runs in which every trade follows
     the previous one by less than ``gap``. One row per burst with volume and VWAP.
 
-    A burst may cross chunk borders; the burst start is carried across chunks by
-    a running maximum, so no task holds more than one chunk of one symbol.
+    One pass over (symbol, time chunk): inside a chunk, a trade starts a burst
+    when it follows the previous trade by ``gap`` or more; the chunk's first
+    trade is judged against the last trade of the previous non-empty chunk,
+    and a trade before any start in its chunk belongs to the latest start of
+    an earlier chunk. Only one summary row per chunk crosses chunk borders,
+    so no task holds more than one chunk of one symbol.
     """
     gap_ms = interval_ms(gap)
     width = interval_ms(chunk)
+    t = F.col("_t")
     rows = trades.select("symbol", "trade_time", "price", "qty", F.unix_millis("trade_time").alias("_t"))
-    paired = previous_in_order(rows, ["symbol"], "_t", width, ["_t"])
-    starts = paired.withColumn(
-        "_start", F.when(F.col("prev__t").isNull() | (F.col("_t") - F.col("prev__t") >= gap_ms), F.col("_t"))
-    ).drop("prev__t")
-    placed = running_max_before(starts, ["symbol"], "_t", width, "_start", "_burst", inclusive=True)
-    grouped = placed.groupBy("symbol", "_burst").agg(
+    rows = rows.withColumn("_chunk", F.floor(t / F.lit(width)).cast("bigint"))
+    w = Window.partitionBy("symbol", "_chunk").orderBy("_t")
+    placed = rows.select(
+        "*", F.row_number().over(w).alias("_pos"), F.lag("_t").over(w).alias("_lag"),
+    ).withColumn("_start", F.when((F.col("_pos") > 1) & (t - F.col("_lag") >= gap_ms), t))
+    placed = placed.withColumn("_run", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = placed.groupBy("symbol", "_chunk").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_start").alias("_inner"))
+    wc = Window.partitionBy("symbol").orderBy("_chunk")
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(wc))
+    summary = summary.withColumn(
+        "_first_starts", F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") >= gap_ms))
+    summary = summary.withColumn(
+        "_chunk_latest", F.greatest("_inner", F.when(F.col("_first_starts"), F.col("_first"))))
+    summary = summary.select(
+        "symbol", "_chunk", "_first", "_first_starts",
+        F.max("_chunk_latest").over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    joined = placed.join(summary, ["symbol", "_chunk"])
+    burst = F.coalesce(F.col("_run"), F.when(F.col("_first_starts"), F.col("_first")), F.col("_carry"))
+    grouped = joined.groupBy("symbol", burst.alias("_burst")).agg(
         F.min("trade_time").alias("session_start"),
         F.max("trade_time").alias("last_trade_time"),
         F.count(F.lit(1)).alias("trades"),

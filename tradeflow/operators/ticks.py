@@ -180,7 +180,7 @@ def trade_rate_per_symbol(ticks: DataFrame) -> DataFrame:
     )
 
 
-def late_trades(ticks: DataFrame, delay: str | int = "5 seconds", chunk: str | int = "1 minute") -> DataFrame:
+def late_trades(ticks: DataFrame, delay: str | int = "5 seconds", chunk: str | int = "10 seconds") -> DataFrame:
     """Rows that arrived behind an event-time watermark, as a side output of late data.
 
     Rows are taken in ingest_time order. A row's watermark is the greatest

@@ -16,7 +16,7 @@ from tradeflow.functions.amounts import interval_ms, utc_date_of_timestamp
 from tradeflow.operators.ordered import running_max_before
 
 STABLE_ASSET = "USDQ"
-CONVERSION_CHUNK = "1 minute"
+CONVERSION_CHUNK = "10 seconds"
 
 
 def usdq_trade_value(trades: DataFrame, symbols: DataFrame, stable: str = STABLE_ASSET,

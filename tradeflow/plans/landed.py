@@ -144,10 +144,18 @@ SYMBOL_SUMMARY_SQL = f"""
 """
 
 
+def expose_to_sql(df: DataFrame, view: str, show_schema: bool = False) -> DataFrame:
+    """Registers a batch or streaming DataFrame as a temporary view for ``spark.sql``."""
+    df.createOrReplaceTempView(view)
+    if show_schema:
+        df.printSchema()
+    return df
+
+
 def trade_sql_view(spark: SparkSession, data_dir: str, view: str = TRADE_VIEW) -> DataFrame:
     """Registers the counted trades as the temporary view ``view`` for users' own SQL and
     returns an example query over it: the per-symbol VWAP summary."""
-    counted(spark, data_dir).createOrReplaceTempView(view)
+    expose_to_sql(counted(spark, data_dir), view)
     return spark.sql(SYMBOL_SUMMARY_SQL.replace(f"FROM {TRADE_VIEW}", f"FROM {view}"))
 
 
