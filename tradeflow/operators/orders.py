@@ -23,16 +23,28 @@ def order_fill_summary(trades: DataFrame) -> DataFrame:
                  (~F.col("buyer_is_maker")).alias("maker")),
     )
     fills = trades.select("symbol", "trade_time", "price", "qty", F.inline(sides))
-    grouped = fills.groupBy("side", "order_id").agg(
-        F.min("symbol").alias("symbol"),
-        F.count(F.lit(1)).alias("fills"),
+    # Symbol is a grouping key here so every buffer is fixed-width (hash
+    # aggregation with a map-side step, which also absorbs very large orders);
+    # an order's rows for different symbols are folded in a second, small step.
+    per_symbol = fills.groupBy("side", "order_id", "symbol").agg(
+        F.count(F.lit(1)).alias("_fills"),
         F.sum("qty").alias("_q"),
         F.sum(F.col("price") * F.col("qty")).alias("_n"),
-        F.min("trade_time").alias("first_fill"),
-        F.max("trade_time").alias("last_fill"),
+        F.min("trade_time").alias("_first"),
+        F.max("trade_time").alias("_last"),
         F.bool_and("maker").alias("_all"),
         F.bool_or("maker").alias("_any"),
     )
+    grouped = per_symbol.groupBy("side", "order_id").agg(
+        F.min("symbol").alias("symbol"),
+        F.sum("_fills").alias("fills"),
+        F.sum("_q").alias("_q"),
+        F.sum("_n").alias("_n"),
+        F.min("_first").alias("first_fill"),
+        F.max("_last").alias("last_fill"),
+        F.bool_and("_all").alias("_all"),
+        F.bool_or("_any").alias("_any"),
+    )
     maker = F.when(F.col("_all"), F.lit(True)).when(~F.col("_any"), F.lit(False))
     return grouped.select(
         "side", "order_id", "symbol", "fills",

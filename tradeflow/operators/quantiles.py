@@ -14,9 +14,21 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_orders(ticks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Distinct buy and sell orders per symbol and UTC trade date (estimated), with the exact trade count."""
-    return ticks.groupBy("symbol", utc_date_of_ms("trade_time").alias("trade_date")).agg(
-        F.count_distinct("trade_id").alias("trades"),
+    """Distinct buy and sell orders per symbol and UTC trade date (estimated), with the exact trade count.
+
+    Copies of a trade share its order ids and trade time, so trades are
+    de-duplicated first (one shuffle, balanced by trade id); the count and the
+    two sketches are then one aggregation per (symbol, date) with a map-side
+    partial step. Asking Spark for an exact distinct count next to the
+    sketches would instead keep a sketch per trade in the first phase.
+    """
+    trades = ticks.groupBy("symbol", "trade_id").agg(
+        F.min("trade_time").alias("trade_time"),
+        F.min("buyer_order_id").alias("buyer_order_id"),
+        F.min("seller_order_id").alias("seller_order_id"),
+    )
+    return trades.groupBy("symbol", utc_date_of_ms("trade_time").alias("trade_date")).agg(
+        F.count(F.lit(1)).alias("trades"),
         F.approx_count_distinct("buyer_order_id", rsd).alias("buy_orders"),
         F.approx_count_distinct("seller_order_id", rsd).alias("sell_orders"),
     )

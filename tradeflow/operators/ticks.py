@@ -115,8 +115,13 @@ def dedupe_trades(ticks: DataFrame) -> DataFrame:
 
 
 def duplicate_trade_report(ticks: DataFrame) -> DataFrame:
-    """Trades delivered more than once: copies, distinct arrivals and the redelivery delay."""
-    per_arrival = ticks.groupBy("symbol", "trade_id", "ingest_time").agg(F.count(F.lit(1)).alias("_n"))
+    """Trades delivered more than once: copies, distinct arrivals and the redelivery delay.
+
+    Rows are clustered by (symbol, trade_id) once; both aggregations below
+    reuse that partitioning, so the report costs a single shuffle.
+    """
+    clustered = ticks.select("symbol", "trade_id", "ingest_time").repartition("symbol", "trade_id")
+    per_arrival = clustered.groupBy("symbol", "trade_id", "ingest_time").agg(F.count(F.lit(1)).alias("_n"))
     report = per_arrival.groupBy("symbol", "trade_id").agg(
         F.sum("_n").alias("copies"),
         F.count(F.lit(1)).alias("arrivals"),
