@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+# Micro-batch interval when a job is given no trigger.
+DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 
 def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
     """``trigger`` is passed to ``DataStreamWriter.trigger``, e.g. ``{"processingTime": "10 seconds"}``,
-    ``{"availableNow": True}`` or ``{"continuous": "10 seconds"}``; ``None`` keeps Spark's default."""
-    return writer.trigger(**trigger) if trigger else writer
+    ``{"availableNow": True}`` or ``{"continuous": "10 seconds"}``; ``None`` means a micro-batch
+    every 10 seconds."""
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER))
 
 
 def per_batch_folder(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
