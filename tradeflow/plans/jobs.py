@@ -54,4 +54,5 @@ JOBS = {
     "arbitrage_triangles": market.arbitrage_triangles,
     "trade_sql_view": landed.trade_sql_view,
     "cross_rate_forecast": landed.cross_rate_forecast,
+    "decode_results": wire.decode_results,
 }
