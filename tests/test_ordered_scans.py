@@ -73,3 +73,18 @@ def test_usdq_conversion_does_not_depend_on_chunk_width(spark, small_dir, chunk)
     got = usdq.usdq_trade_value(counted, symbols, chunk=chunk).toPandas()
     reference = usdq.usdq_trade_value(counted, symbols, chunk="3650 days").toPandas()
     assert_same_rows(got, reference)
+
+
+@pytest.mark.parametrize("chunk", ["1 minute", "1 hour"])
+def test_running_stats_do_not_depend_on_chunk_width(spark, small_dir, chunk):
+    from compare import assert_same_rows
+
+    from tradeflow.operators import stats
+    from tradeflow.plans import landed
+
+    rates = landed.cross_rate_any_legs(spark, small_dir)
+    got = stats.running_stats(rates, chunk=chunk).toPandas()
+    reference = stats.running_stats(rates, chunk="3650 days").toPandas()
+    assert_same_rows(got, reference, rel=1e-9)
+    alerts = stats.cross_rate_alerts(rates, chunk=chunk).toPandas()
+    assert_same_rows(alerts, stats.cross_rate_alerts(rates, chunk="3650 days").toPandas(), rel=1e-9)

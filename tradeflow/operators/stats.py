@@ -1,7 +1,10 @@
 """Running and rolling statistics of each route's cross rate over its intervals.
 
-Inputs have one row per target and interval, so a target's rows grow with the
-time span and the interval count, not with the number of trades.
+Inputs have one row per target and interval. Running statistics are prefix
+sums computed in chunks of window time, so no task holds a target's whole
+history; rolling statistics over the last k rows and the forecast use a window
+per target, whose size is the target's interval count (time span / interval),
+independent of the number of trades.
 """
 
 from __future__ import annotations
@@ -9,8 +12,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.amounts import interval_ms
 
-def running_stats(rates: DataFrame, value: str = "cross_rate", extra: tuple[str, ...] = ()) -> DataFrame:
+
+# Running statistics are accumulated per (target, chunk of window_start).
+STATS_CHUNK = "1 day"
+
+
+def running_moments(rates: DataFrame, value: str = "cross_rate", chunk: str | int = STATS_CHUNK) -> DataFrame:
+    """Adds, per target in window order and including the row itself: ``_n`` (count),
+    ``_sum`` (sum of values) and ``_d1`` / ``_d2`` (sums of the value's difference from
+    the target's first value, and of its square) plus that difference ``_dx``.
+
+    Sums run inside chunks of ``chunk`` window time and are offset by the totals
+    of all earlier chunks of the target, so a target with a long history is
+    spread over many tasks. Shifting by the first value keeps the variance
+    accurate when the spread is tiny beside the level of the rate.
+    """
+    width = interval_ms(chunk)
+    shift = rates.groupBy("target").agg(F.min_by(value, "window_start").alias("_c"))
+    d = rates.join(shift, "target").withColumn(
+        "_chunk", F.floor(F.unix_millis("window_start") / F.lit(width)).cast("bigint"))
+    d = d.withColumn("_dx", F.col(value) - F.col("_c"))
+    w = Window.partitionBy("target", "_chunk").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    d = d.select(
+        "*",
+        F.count(value).over(w).alias("_n_in"),
+        F.sum(value).over(w).alias("_s_in"),
+        F.sum("_dx").over(w).alias("_d1_in"),
+        F.sum(F.col("_dx") * F.col("_dx")).over(w).alias("_d2_in"),
+    )
+    totals = d.groupBy("target", "_chunk").agg(
+        F.count(value).alias("_n_c"), F.sum(value).alias("_s_c"),
+        F.sum("_dx").alias("_d1_c"), F.sum(F.col("_dx") * F.col("_dx")).alias("_d2_c"),
+    )
+    before = Window.partitionBy("target").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        "target", "_chunk",
+        *[F.coalesce(F.sum(f"_{m}_c").over(before), F.lit(0)).alias(f"_{m}_b") for m in ("n", "s", "d1", "d2")],
+    )
+    d = d.join(totals, ["target", "_chunk"])
+    return d.select(
+        *rates.columns, "_dx",
+        (F.col("_n_in") + F.col("_n_b")).alias("_n"),
+        (F.col("_s_in") + F.col("_s_b")).alias("_sum"),
+        (F.col("_d1_in") + F.col("_d1_b")).alias("_d1"),
+        (F.col("_d2_in") + F.col("_d2_b")).alias("_d2"),
+    )
+
+
+def _sample_stddev(n, d1, d2):
+    variance = (d2 - d1 * d1 / n) / (n - 1)
+    return F.when(n > 1, F.sqrt(F.greatest(variance, F.lit(0.0))))
+
+
+def running_stats(rates: DataFrame, value: str = "cross_rate", extra: tuple[str, ...] = (),
+                  chunk: str | int = STATS_CHUNK) -> DataFrame:
     """Count, sum, mean and deviations of each target's rate over its rows so far.
 
     Per target in window order, each row covers the rows up to and including
@@ -19,23 +76,16 @@ def running_stats(rates: DataFrame, value: str = "cross_rate", extra: tuple[str,
     ``stddev`` is the true sample standard deviation. Both are NULL at n = 1.
     Intervals without a row neither reset nor change the statistics.
     """
-    w = Window.partitionBy("target").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    n = F.count(value).over(w)
-    mean = F.avg(value).over(w)
-    out = rates.select(
+    m = running_moments(rates, value, chunk)
+    n = F.col("_n")
+    mean = F.col("_sum") / n
+    return m.select(
         "target", "window_start", *extra, value,
         n.alias("n"),
-        F.sum(value).over(w).alias("sum"),
+        F.col("_sum").alias("sum"),
         mean.alias("mean"),
-        F.stddev_samp(value).over(w).alias("stddev"),
-    )
-    last_dev = F.when(
-        F.col("n") > 1, F.abs(F.col("mean") - F.col(value)) / F.sqrt(F.col("n") - 1)
-    )
-    return out.select(
-        "target", "window_start", *extra, value, "n", "sum", "mean",
-        last_dev.alias("last_deviation"),
-        F.when(F.col("n") > 1, F.col("stddev")).alias("stddev"),
+        F.when(n > 1, F.abs(mean - F.col(value)) / F.sqrt(n - 1)).alias("last_deviation"),
+        _sample_stddev(n, F.col("_d1"), F.col("_d2")).alias("stddev"),
     )
 
 
@@ -55,15 +105,22 @@ def rolling_stddev(rates: DataFrame, k: int = 10, value: str = "cross_rate") ->
     )
 
 
-def cross_rate_alerts(rates: DataFrame, k: float = 3.0, value: str = "cross_rate") -> DataFrame:
+def cross_rate_alerts(rates: DataFrame, k: float = 3.0, value: str = "cross_rate",
+                      chunk: str | int = STATS_CHUNK) -> DataFrame:
     """Intervals where a target's rate departs from the mean of all its earlier rows
-    by more than ``k`` sample standard deviations; at least two earlier rows needed."""
-    w = Window.partitionBy("target").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
-    prior = rates.select(
-        "target", "window_start", value,
-        F.count(value).over(w).alias("_prior_n"),
-        F.avg(value).over(w).alias("prior_mean"),
-        F.stddev_samp(value).over(w).alias("prior_stddev"),
+    by more than ``k`` sample standard deviations; at least two earlier rows needed.
+
+    The statistics of the earlier rows are the running moments minus the row itself.
+    """
+    m = running_moments(rates, value, chunk)
+    n = F.col("_n") - 1
+    prior_sum = F.col("_sum") - F.col(value)
+    d1 = F.col("_d1") - F.col("_dx")
+    d2 = F.col("_d2") - F.col("_dx") * F.col("_dx")
+    prior = m.select(
+        "target", "window_start", value, n.alias("_prior_n"),
+        (prior_sum / n).alias("prior_mean"),
+        _sample_stddev(n, d1, d2).alias("prior_stddev"),
     )
     flagged = prior.where(
         (F.col("_prior_n") >= 2)
