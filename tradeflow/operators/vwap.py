@@ -119,3 +119,28 @@ def vwap_by_maker_side(trades: DataFrame) -> DataFrame:
     """Daily VWAP and volume per symbol, split by whether the buyer was the market maker."""
     grouped = vwap_sums(trades, [utc_date_of_timestamp("trade_time").alias("trade_date"), "symbol", "buyer_is_maker"])
     return grouped.select("trade_date", "symbol", "buyer_is_maker", "trades", "sum_qty", "sum_notional", "vwap")
+
+
+def ohlcv_bars(trades: DataFrame, interval: str | int = "1 minute") -> DataFrame:
+    """Open, high, low, close, volume and VWAP per symbol in tumbling trade-time intervals.
+
+    Open and close are the prices of the first and last trade of the interval
+    by (trade_time, trade_id), so ties in time are broken by the exchange's
+    trade sequence; all buffers are fixed-width, so the aggregation keeps its
+    map-side step.
+    """
+    order = F.struct(F.col("trade_time"), F.col("trade_id"))
+    grouped = trades.groupBy(F.window("trade_time", interval_text(interval)).alias("window"), "symbol").agg(
+        F.min_by("price", order).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", order).alias("close"),
+        F.count(F.lit(1)).alias("trades"),
+        F.sum("qty").alias("_q"),
+        F.sum(F.col("price") * F.col("qty")).alias("_n"),
+    )
+    return grouped.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "symbol",
+        *[F.col(c).cast("double").alias(c) for c in ("open", "high", "low", "close")],
+        "trades", F.col("_q").cast("double").alias("volume"), vwap_ratio("_n", "_q").alias("vwap"),
+    )

@@ -54,5 +54,6 @@ JOBS = {
     "arbitrage_triangles": market.arbitrage_triangles,
     "trade_sql_view": landed.trade_sql_view,
     "cross_rate_forecast": landed.cross_rate_forecast,
+    "ohlcv_bars": landed.ohlcv_bars,
     "decode_results": wire.decode_results,
 }

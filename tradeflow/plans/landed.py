@@ -161,3 +161,7 @@ def trade_sql_view(spark: SparkSession, data_dir: str, view: str = TRADE_VIEW) -
 
 def cross_rate_forecast(spark: SparkSession, data_dir: str, interval: str = "10 seconds", k: int = 10) -> DataFrame:
     return stats.cross_rate_forecast(cross_rate(spark, data_dir, interval), k)
+
+
+def ohlcv_bars(spark: SparkSession, data_dir: str, interval: str = "1 minute") -> DataFrame:
+    return vwap.ohlcv_bars(counted(spark, data_dir), interval)
