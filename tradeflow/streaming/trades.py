@@ -341,7 +341,6 @@ def cross_rate_statistics_stream(spark: SparkSession, records: DataFrame, routes
     return [vwap_query, stats_query]
 
 
-STATS_TEXT_SCHEMA = OUTPUT_SCHEMA
 
 
 def read_interval_text(spark: SparkSession, path: str, schema) -> DataFrame:
