@@ -16,14 +16,30 @@ def _chunk(order: str, width: int) -> Column:
     return F.floor(F.col(order) / F.lit(width)).cast("bigint")
 
 
+def _clustered(df: DataFrame, keys: list[str], order: str, width: int) -> DataFrame:
+    """Rows with their chunk, clustered by (keys, chunk) with one explicit exchange.
+
+    The window and the per-chunk summary both read this output; being the
+    same exchange in both branches, Spark computes it once and reuses it
+    instead of evaluating the input twice. Rows with a NULL key or order
+    value are dropped here, so no filter is inferred into only one branch.
+    """
+    present = F.col(order).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    chunked = df.where(present).withColumn("_chunk", _chunk(order, width)).where(F.col("_chunk").isNotNull())
+    return chunked.repartition(*keys, "_chunk")
+
+
 def previous_in_order(df: DataFrame, keys: list[str], order: str, width: int, carry: list[str]) -> DataFrame:
     """Adds ``prev_<c>`` for each ``c`` in ``carry``: the value of the previous row
     of the same ``keys`` in ``order`` (a numeric column), NULL for the first row.
+    Rows with a NULL key or order value are left out.
 
     ``width`` is the chunk width in units of ``order``; rows with equal order
     values are taken in an arbitrary but consistent order.
     """
-    d = df.withColumn("_chunk", _chunk(order, width))
+    d = _clustered(df, keys, order, width)
     w = Window.partitionBy(*keys, "_chunk").orderBy(order)
     d = d.select(
         "*",
@@ -33,7 +49,7 @@ def previous_in_order(df: DataFrame, keys: list[str], order: str, width: int, ca
     last = d.groupBy(*keys, "_chunk").agg(F.max_by(F.struct(*carry), F.col(order)).alias("_last"))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
     last = last.select(*keys, "_chunk", F.lag("_last").over(wc).alias("_before"))
-    d = d.join(last, [*keys, "_chunk"], "left")
+    d = d.join(last, [*keys, "_chunk"])
     out = d.select(
         *df.columns,
         *[
@@ -51,12 +67,12 @@ def running_max_before(df: DataFrame, keys: list[str], order: str, width: int, v
 
     NULL when no such row has a non-null value.
     """
-    d = df.withColumn("_chunk", _chunk(order, width))
+    d = _clustered(df, keys, order, width)
     upper = 0 if inclusive else -1
     w = Window.partitionBy(*keys, "_chunk").orderBy(order).rangeBetween(Window.unboundedPreceding, upper)
     d = d.withColumn("_in_chunk", F.max(value).over(w))
     summary = d.groupBy(*keys, "_chunk").agg(F.max(value).alias("_chunk_max"))
     wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, "_chunk", F.max("_chunk_max").over(wc).alias("_earlier"))
-    d = d.join(summary, [*keys, "_chunk"], "left")
+    d = d.join(summary, [*keys, "_chunk"])
     return d.select(*df.columns, F.greatest("_in_chunk", "_earlier").alias(alias))

@@ -57,7 +57,8 @@ def order_fill_summary(trades: DataFrame) -> DataFrame:
 def price_jump_trades(trades: DataFrame, threshold: float = 0.05, id_chunk: int = ID_CHUNK) -> DataFrame:
     """Trades whose price differs from the symbol's previous trade (next smaller trade id)
     by more than ``threshold`` as a relative change."""
-    rows = trades.select("symbol", "trade_id", F.col("price").cast("double").alias("price"))
+    rows = trades.select("symbol", "trade_id", F.col("price").cast("double").alias("price")).where(
+        F.col("price").isNotNull())
     paired = previous_in_order(rows, ["symbol"], "trade_id", id_chunk, ["trade_id", "price"])
     change = F.col("price") / F.col("prev_price") - 1
     return paired.where(F.col("prev_trade_id").isNotNull() & (F.abs(change) > threshold)).select(
@@ -80,7 +81,10 @@ def trade_bursts(trades: DataFrame, gap: str | int = "5 seconds", chunk: str | i
     width = interval_ms(chunk)
     t = F.col("_t")
     rows = trades.select("symbol", "trade_time", "price", "qty", F.unix_millis("trade_time").alias("_t"))
-    rows = rows.withColumn("_chunk", F.floor(t / F.lit(width)).cast("bigint"))
+    # One explicit exchange feeds both the window and the chunk summary, so Spark reuses it.
+    rows = rows.where(F.col("symbol").isNotNull() & t.isNotNull()).withColumn(
+        "_chunk", F.floor(t / F.lit(width)).cast("bigint")).where(F.col("_chunk").isNotNull()).repartition(
+        "symbol", "_chunk")
     w = Window.partitionBy("symbol", "_chunk").orderBy("_t")
     placed = rows.select(
         "*", F.row_number().over(w).alias("_pos"), F.lag("_t").over(w).alias("_lag"),

@@ -30,9 +30,12 @@ def running_moments(rates: DataFrame, value: str = "cross_rate", chunk: str | in
     accurate when the spread is tiny beside the level of the rate.
     """
     width = interval_ms(chunk)
-    shift = rates.groupBy("target").agg(F.min_by(value, "window_start").alias("_c"))
-    d = rates.join(shift, "target").withColumn(
-        "_chunk", F.floor(F.unix_millis("window_start") / F.lit(width)).cast("bigint"))
+    clustered = rates.where(F.col("target").isNotNull() & F.col("window_start").isNotNull()).withColumn(
+        "_chunk", F.floor(F.unix_millis("window_start") / F.lit(width)).cast("bigint")).where(
+        F.col("_chunk").isNotNull()).repartition("target", "_chunk")
+    # One row per route target: bounded by the route table, so it is broadcast.
+    shift = clustered.groupBy("target").agg(F.min_by(value, "window_start").alias("_c"))
+    d = clustered.join(F.broadcast(shift), "target")
     d = d.withColumn("_dx", F.col(value) - F.col("_c"))
     w = Window.partitionBy("target", "_chunk").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
     d = d.select(

@@ -197,7 +197,7 @@ def late_trades(ticks: DataFrame, delay: str | int = "5 seconds", chunk: str | i
     delay_ms = interval_ms(delay)
     chunk_us = interval_ms(chunk) * 1000
     rows = ticks.select("symbol", "trade_id", "trade_time", "ingest_time",
-                        F.unix_micros("ingest_time").alias("_arrival_us"))
+                        F.unix_micros("ingest_time").alias("_arrival_us")).where(F.col("trade_time").isNotNull())
     with_max = running_max_before(rows, [], "_arrival_us", chunk_us, "trade_time", "_seen_max", inclusive=False)
     watermark = F.col("_seen_max") - F.lit(delay_ms)
     late = with_max.where(F.col("trade_time") < watermark)

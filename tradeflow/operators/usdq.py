@@ -27,41 +27,38 @@ def usdq_trade_value(trades: DataFrame, symbols: DataFrame, stable: str = STABLE
     price of the latest trade of the listed market (quote asset)/``stable``
     with trade_time not after this trade (ties: greatest trade_id), NULL when
     there is none.
+
+    The trades are read in one pass: each becomes a row to value (keyed by its
+    quote asset) and, when its market is a conversion market, also a quote
+    (keyed by the market's base asset). Ordering the quotes as structs
+    (time, trade id, price), the latest quote at or before each row is a
+    running maximum per asset.
     """
     listed = symbols.select("symbol", "base_asset", "quote_asset")
     conversions = listed.where(F.col("quote_asset") == stable).select(
-        "symbol", F.col("base_asset").alias("_asset")
-    )
-    valued = trades.join(listed, "symbol").select(
-        "symbol", "trade_id", "trade_time", "price", "qty", "quote_asset",
-        F.unix_millis("trade_time").alias("_t"),
-    )
-    # Conversion prices as a stream per asset: (time, trade id, price), ordered as a struct.
-    quotes = trades.join(conversions, "symbol").select(
-        F.col("_asset"), F.unix_millis("trade_time").alias("_t"),
-        F.struct(F.unix_millis("trade_time").alias("t"), F.col("trade_id").alias("id"),
-                 F.col("price").cast("double").alias("price")).alias("_quote"),
-        F.lit(None).cast("string").alias("symbol"), F.lit(None).cast("bigint").alias("trade_id"),
-        F.lit(None).cast("timestamp").alias("trade_time"), F.lit(None).cast("double").alias("_notional"),
-    )
-    needs = valued.where(F.col("quote_asset") != stable).select(
-        F.col("quote_asset").alias("_asset"), "_t",
-        F.lit(None).cast(quotes.schema["_quote"].dataType).alias("_quote"),
-        "symbol", "trade_id", "trade_time",
-        (F.col("price") * F.col("qty")).cast("double").alias("_notional"),
+        "symbol", F.col("base_asset").alias("_converts"))
+    tagged = trades.join(listed, "symbol").join(conversions, "symbol", "left")
+    t = F.unix_millis("trade_time")
+    quote = F.struct(t.alias("t"), F.col("trade_id").alias("id"), F.col("price").cast("double").alias("price"))
+    no_quote = F.lit(None).cast(tagged.select(quote.alias("q")).schema["q"].dataType)
+    roles = F.array(
+        F.struct(F.lit(True).alias("value_it"), F.col("quote_asset").alias("asset"), no_quote.alias("quote")),
+        F.when(F.col("_converts").isNotNull(),
+               F.struct(F.lit(False).alias("value_it"), F.col("_converts").alias("asset"), quote.alias("quote"))),
     )
-    stream = quotes.unionByName(needs)
-    carried = running_max_before(stream, ["_asset"], "_t", interval_ms(chunk), "_quote", "_latest", inclusive=True)
-    converted = carried.where(F.col("trade_id").isNotNull()).select(
-        "symbol", "trade_id", "trade_time", F.col("_notional").alias("notional"),
-        F.col("_latest.price").alias("quote_usdq_price"),
-    )
-    direct = valued.where(F.col("quote_asset") == stable).select(
-        "symbol", "trade_id", "trade_time",
+    stream = tagged.select(
+        "symbol", "trade_id", "trade_time", t.alias("_t"),
         (F.col("price") * F.col("qty")).cast("double").alias("notional"),
-        F.lit(1.0).alias("quote_usdq_price"),
+        F.explode(roles).alias("_role"),
+    ).where(F.col("_role").isNotNull()).select(
+        "symbol", "trade_id", "trade_time", "_t", "notional",
+        F.col("_role.value_it").alias("_value_it"), F.col("_role.asset").alias("_asset"),
+        F.col("_role.quote").alias("_quote"),
     )
-    out = direct.unionByName(converted)
+    carried = running_max_before(stream, ["_asset"], "_t", interval_ms(chunk), "_quote", "_latest", inclusive=True)
+    price = F.when(F.col("_asset") == stable, F.lit(1.0)).otherwise(F.col("_latest.price"))
+    out = carried.where(F.col("_value_it")).select(
+        "symbol", "trade_id", "trade_time", "notional", price.alias("quote_usdq_price"))
     return out.withColumn("usdq_notional", F.col("notional") * F.col("quote_usdq_price"))
 
 
