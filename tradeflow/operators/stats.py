@@ -24,43 +24,56 @@ def running_moments(rates: DataFrame, value: str = "cross_rate", chunk: str | in
     ``_sum`` (sum of values) and ``_d1`` / ``_d2`` (sums of the value's difference from
     the target's first value, and of its square) plus that difference ``_dx``.
 
-    Sums run inside chunks of ``chunk`` window time and are offset by the totals
-    of all earlier chunks of the target, so a target with a long history is
-    spread over many tasks. Shifting by the first value keeps the variance
-    accurate when the spread is tiny beside the level of the rate.
+    Sums run inside chunks of ``chunk`` window time, shifted by the chunk's
+    first value, and are offset by the totals of all earlier chunks of the
+    target, re-based to the target's first value in the small per-chunk
+    table. A target with a long history is spread over many tasks, and the
+    shifts keep the variance accurate when the spread is tiny beside the level
+    of the rate.
     """
     width = interval_ms(chunk)
     clustered = rates.where(F.col("target").isNotNull() & F.col("window_start").isNotNull()).withColumn(
         "_chunk", F.floor(F.unix_millis("window_start") / F.lit(width)).cast("bigint")).where(
         F.col("_chunk").isNotNull()).repartition("target", "_chunk")
-    # One row per route target: bounded by the route table, so it is broadcast.
-    shift = clustered.groupBy("target").agg(F.min_by(value, "window_start").alias("_c"))
-    d = clustered.join(F.broadcast(shift), "target")
-    d = d.withColumn("_dx", F.col(value) - F.col("_c"))
-    w = Window.partitionBy("target", "_chunk").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    in_chunk = Window.partitionBy("target", "_chunk").orderBy("window_start")
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    d = clustered.withColumn("_ck", F.first(value, ignorenulls=True).over(whole_chunk))
+    dxk = F.col(value) - F.col("_ck")
     d = d.select(
         "*",
-        F.count(value).over(w).alias("_n_in"),
-        F.sum(value).over(w).alias("_s_in"),
-        F.sum("_dx").over(w).alias("_d1_in"),
-        F.sum(F.col("_dx") * F.col("_dx")).over(w).alias("_d2_in"),
+        F.count(value).over(upto).alias("_n_in"),
+        F.sum(value).over(upto).alias("_s_in"),
+        F.sum(dxk).over(upto).alias("_a_in"),
+        F.sum(dxk * dxk).over(upto).alias("_b_in"),
     )
     totals = d.groupBy("target", "_chunk").agg(
-        F.count(value).alias("_n_c"), F.sum(value).alias("_s_c"),
-        F.sum("_dx").alias("_d1_c"), F.sum(F.col("_dx") * F.col("_dx")).alias("_d2_c"),
+        F.count(value).alias("_n_c"), F.sum(value).alias("_s_c"), F.sum(dxk).alias("_a_c"),
+        F.sum(dxk * dxk).alias("_b_c"), F.min("_ck").alias("_ck_c"),
     )
-    before = Window.partitionBy("target").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = Window.partitionBy("target").orderBy("_chunk")
+    totals = totals.withColumn(
+        "_c0", F.first("_ck_c", ignorenulls=True).over(
+            chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    e = F.col("_ck_c") - F.col("_c0")
+    earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
-        "target", "_chunk",
-        *[F.coalesce(F.sum(f"_{m}_c").over(before), F.lit(0)).alias(f"_{m}_b") for m in ("n", "s", "d1", "d2")],
+        "target", "_chunk", "_c0",
+        F.coalesce(F.sum("_n_c").over(earlier), F.lit(0)).alias("_n_b"),
+        F.coalesce(F.sum("_s_c").over(earlier), F.lit(0.0)).alias("_s_b"),
+        F.coalesce(F.sum(F.col("_a_c") + F.col("_n_c") * e).over(earlier), F.lit(0.0)).alias("_d1_b"),
+        F.coalesce(F.sum(F.col("_b_c") + 2 * e * F.col("_a_c") + F.col("_n_c") * e * e).over(earlier),
+                   F.lit(0.0)).alias("_d2_b"),
     )
     d = d.join(totals, ["target", "_chunk"])
+    ek = F.col("_ck") - F.col("_c0")
     return d.select(
-        *rates.columns, "_dx",
+        *rates.columns,
+        (F.col(value) - F.col("_c0")).alias("_dx"),
         (F.col("_n_in") + F.col("_n_b")).alias("_n"),
         (F.col("_s_in") + F.col("_s_b")).alias("_sum"),
-        (F.col("_d1_in") + F.col("_d1_b")).alias("_d1"),
-        (F.col("_d2_in") + F.col("_d2_b")).alias("_d2"),
+        (F.col("_a_in") + F.col("_n_in") * ek + F.col("_d1_b")).alias("_d1"),
+        (F.col("_b_in") + 2 * ek * F.col("_a_in") + F.col("_n_in") * ek * ek + F.col("_d2_b")).alias("_d2"),
     )
 
 
