@@ -18,7 +18,8 @@ NOTIONAL_TYPE = "decimal(38,16)"
 
 # A plain decimal number with at most 8 places: no exponent, no grouping,
 # no NaN. The size limit (below 10^10) is enforced by the decimal cast.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,8})?|\.[0-9]{1,8})$"
+# \z anchors at the very end: Java's $ would also accept a trailing line break.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,8})?|\.[0-9]{1,8})\z"
 
 MS_PER_DAY = 86_400_000
 
