@@ -24,6 +24,7 @@ QUOTES = "\"'“”„«»‘’"
 REPORTING = frozenset("said says say wrote writes called calls quote quoted quoting word term".split())
 ADDRESSING = frozenset("you your you're youre u ur yourself".split())
 QUOTED, AIMED, MISSPELLED = 0.4, 1.5, 0.7  # factors of a hit's weight
+WEAKEST = 0.35  # of the strongest term's weight; weaker terms are chance
 REMEMBERED = 400_000
 
 
@@ -170,7 +171,8 @@ def choose_terms(counted: list[tuple[str, int, int]], toxic: int, clean: int) ->
         if term != word:
             stems.add(word)
         inner.update(word[:k] for k in range(SHORTEST, len(word) + 1))
-    return tuple(chosen)
+    strongest = max((weight for _, weight in chosen), default=0.0)
+    return tuple((term, weight) for term, weight in chosen if weight >= WEAKEST * strongest)
 
 
 def features(evidence: np.ndarray, words: np.ndarray) -> np.ndarray:
