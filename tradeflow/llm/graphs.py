@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 def components(links: DataFrame) -> DataFrame:
     """Give every id that occurs in `links` (columns `a`, `b`) its component's smallest id.
 
-    Each turn joins every node to the neighbour that comes first in an order drawn anew,
-    and replaces the links by those between the joined nodes. A constant share of the nodes
-    goes each turn, so even a long chain takes few turns. Returns `id` and `component`.
+    Each turn joins every node to the neighbour that comes first in an order, and replaces the
+    links by those between the joined nodes. Even turns order by id, which folds stars around a
+    small id at once; odd turns order by a new hash, which shortens any chain by a constant
+    share. Returns `id` and `component`.
     """
     links = links.where("a <> b").select("a", "b").distinct().checkpoint()
     members = None
     turn = 0
     while not links.isEmpty():
-        order = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("o"), F.col(c).alias("to"))
+        order = lambda c: F.struct((F.xxhash64(F.lit(turn), c) if turn % 2 else F.col(c)).alias("o"), F.col(c).alias("to"))
         both = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other")
         first = both.groupBy("id").agg(F.least(F.min(order("other")), F.first(order("id")))["to"].alias("to"))
         first = first.checkpoint()
@@ -25,7 +26,6 @@ def components(links: DataFrame) -> DataFrame:
             members = first.select("id", F.col("to").alias("node"))
         else:
             members = members.join(first.withColumnRenamed("id", "node"), "node", "left").select("id", F.coalesce("to", "node").alias("node"))
-        members = members.checkpoint()
         links = (
             links.join(first.toDF("a", "a_to"), "a").join(first.toDF("b", "b_to"), "b")
             .where("a_to <> b_to").select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b"))
@@ -34,5 +34,6 @@ def components(links: DataFrame) -> DataFrame:
         turn += 1
     if members is None:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    members = members.checkpoint()
     smallest = members.groupBy("node").agg(F.min("id").alias("component"))
     return members.join(smallest, "node").select("id", "component")
