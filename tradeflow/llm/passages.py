@@ -144,8 +144,29 @@ def maximal_repeats(order: np.ndarray, shared: np.ndarray, left: np.ndarray, lea
                 stack.append((length, begin))
 
 
+def hold_repeats(sizes: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Stretches with a string whose hash occurs again among them; no other can hold a repeat."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    last = sizes - LEAST + 1
+    owner = np.repeat(np.arange(len(texts)), last)
+    first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    at = np.arange(len(owner)) + (first - np.concatenate([[0], np.cumsum(last)[:-1]]))[owner]
+    hashes = PolynomialHash(data).ranges(at, at + LEAST)
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    found = np.zeros(len(texts), bool)
+    found[owner[order[1:][same]]] = True
+    found[owner[order[:-1][same]]] = True
+    return found
+
+
 def resolve(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, strings: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
     """Strings of open stretches that start earlier elsewhere, as runs (id, start, strings)."""
+    held = hold_repeats(np.array([len(t) for t in texts]), texts)
+    ids, starts = ids[held], starts[held]
+    texts = [t for t, keep in zip(texts, held) if keep]
+    if not texts:
+        return pa.RecordBatch.from_arrays([pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.int32())], ["id", "start", "strings"])
     data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
     sizes = np.array([len(t) for t in texts])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
