@@ -20,11 +20,11 @@ def shingles(text):
 def expected(rows):
     sets = {i: shingles(text) for i, text in rows}
     label = {i: i for i in sets}
-    for _ in sets:
-        for a, b in combinations(sorted(sets), 2):
-            both = len(sets[a] & sets[b])
-            if both and 100 * both >= 85 * len(sets[a] | sets[b]):
-                label[a] = label[b] = min(label[a], label[b])
+    for a, b in combinations(sorted(sets), 2):
+        both = len(sets[a] & sets[b])
+        if label[a] != label[b] and both and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+            low, high = sorted((label[a], label[b]))
+            label = {i: low if x == high else x for i, x in label.items()}
     return {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
