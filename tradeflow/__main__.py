@@ -15,7 +15,12 @@ from pyspark.sql import SparkSession
 
 from tradeflow.plans.jobs import JOBS
 
-NUMERIC = {"k": int, "max_hops": int, "threshold": float, "partition": int, "start_offset": int, "end_offset": int}
+def number(text: str) -> int | float:
+    """A whole number stays one: some jobs count rows with ``k``, others scale by it."""
+    return int(text) if text.lstrip("+-").isdigit() else float(text)
+
+
+NUMERIC = {"k": number, "max_hops": int, "threshold": float, "partition": int, "start_offset": int, "end_offset": int}
 
 
 def main(argv: list[str] | None = None) -> None:

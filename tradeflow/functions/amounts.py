@@ -22,6 +22,8 @@ NOTIONAL_TYPE = "decimal(38,16)"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,8})?|\.[0-9]{1,8})\z"
 
 MS_PER_DAY = 86_400_000
+# Epoch milliseconds of the first and last instant that a timestamp shows with four-digit years.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 _UNIT_MS = {
     "millisecond": 1,
@@ -56,9 +58,11 @@ def epoch_ms_to_timestamp(ms: str | Column, whole_seconds: bool = False) -> Colu
     """Epoch milliseconds (bigint) to a UTC timestamp, milliseconds kept.
 
     ``whole_seconds`` truncates to the second instead; membership of windows
-    whose length is a whole number of seconds does not change.
+    whose length is a whole number of seconds does not change. Values outside the
+    years 1 to 9999 give NULL.
     """
     millis = col(ms).cast("bigint")
+    millis = F.when(millis.between(FIRST_MS, LAST_MS), millis)
     if whole_seconds:
         millis = millis - F.pmod(millis, F.lit(1000))
     return F.timestamp_millis(millis)

@@ -45,13 +45,21 @@ TRADE_FIELDS = [
 ]
 
 CORRUPT_FIELD = "_corrupt_record"
+STRICT_JSON = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE",
+               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Every key is read as text; numbers and booleans keep their JSON spelling
 # and nested values their JSON text, so typing is a separate, total step.
-MESSAGE_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in TRADE_KEYS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+MESSAGE_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in TRADE_KEYS])
+
+# The parser stops after one value and ignores what follows. So each text is parsed as the
+# first member of an object whose second member is a hash of the text: only if the text is
+# exactly one value does the parser reach that hash.
+ENVELOPE_SCHEMA = T.StructType([
+    T.StructField("message", MESSAGE_SCHEMA),
+    T.StructField("seal", T.StringType()),
+    T.StructField(CORRUPT_FIELD, T.StringType()),
+])
 
 # The same struct with one distinct name per field. Casting a struct to a
 # struct keeps fields by position, so the parsed message is re-labelled
@@ -59,7 +67,6 @@ MESSAGE_SCHEMA = T.StructType(
 # session is case-sensitive.
 LABELLED_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name, _, _ in TRADE_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
 )
 
 # One JSON object, optionally surrounded by white space.
@@ -86,9 +93,13 @@ def decode_payload(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
     )
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _parsed(text: Column) -> Column:
-    parsed = F.from_json(text, MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
-    return parsed.cast(LABELLED_SCHEMA)
+    envelope = F.concat(F.lit('{"message":'), text, F.lit(',"seal":"'), _seal(text), F.lit('"}'))
+    return F.from_json(envelope, ENVELOPE_SCHEMA, STRICT_JSON)
 
 
 def _bad_amount(raw: Column) -> Column:
@@ -105,18 +116,21 @@ def with_message_outcome(messages: DataFrame, text: str = "json") -> DataFrame:
     """
     t = F.col(text)
     msg = F.col("msg")
-    is_object = t.rlike(_OBJECT_SHAPE) & msg.isNotNull() & msg[CORRUPT_FIELD].isNull()
+    whole = F.col("_envelope")
+    sealed = F.coalesce(whole["seal"] == _seal(t), F.lit(False)) & whole[CORRUPT_FIELD].isNull()
+    is_object = t.rlike(_OBJECT_SHAPE) & msg.isNotNull() & sealed
     # The parsed struct comes out of a one-element explode: filters on the
     # outcome cannot be pushed below a generator, so each message is parsed
     # once instead of once per reference to a field.
-    parsed = messages.select("*", F.explode(F.array(_parsed(t))).alias("msg"))
+    parsed = messages.select("*", F.explode(F.array(_parsed(t))).alias("_envelope"))
+    parsed = parsed.withColumn("msg", whole["message"].cast(LABELLED_SCHEMA))
     outcome = (
         F.when(~is_object, F.lit(NOT_OBJECT))
         .when(_bad_amount(msg["price"]) | _bad_amount(msg["qty"]), F.lit(BAD_AMOUNT))
         .when(msg["price"].isNull() | msg["qty"].isNull(), F.lit(MISSING_AMOUNT))
         .otherwise(F.lit(ACCEPTED))
     )
-    return parsed.withColumn("outcome", outcome)
+    return parsed.withColumn("outcome", outcome).drop("_envelope")
 
 
 def _typed(raw: Column, spark_type: str) -> Column:

@@ -19,8 +19,9 @@ from tradeflow.functions.amounts import interval_ms
 STATS_CHUNK = "1 day"
 
 
-def running_moments(rates: DataFrame, value: str = "cross_rate", chunk: str | int = STATS_CHUNK) -> DataFrame:
-    """Adds, per target in window order and including the row itself: ``_n`` (count),
+def running_moments(rates: DataFrame, value: str = "cross_rate", chunk: str | int = STATS_CHUNK,
+                    earlier_only: bool = False) -> DataFrame:
+    """Adds, per target in window order and including the row itself (not with ``earlier_only``): ``_n`` (count),
     ``_sum`` (sum of values) and ``_d1`` / ``_d2`` (sums of the value's difference from
     the target's first value, and of its square) plus that difference ``_dx``.
 
@@ -37,15 +38,15 @@ def running_moments(rates: DataFrame, value: str = "cross_rate", chunk: str | in
         F.col("_chunk").isNotNull()).repartition("target", "_chunk")
     in_chunk = Window.partitionBy("target", "_chunk").orderBy("window_start")
     whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, -1 if earlier_only else 0)
     d = clustered.withColumn("_ck", F.first(value, ignorenulls=True).over(whole_chunk))
     dxk = F.col(value) - F.col("_ck")
     d = d.select(
         "*",
         F.count(value).over(upto).alias("_n_in"),
-        F.sum(value).over(upto).alias("_s_in"),
-        F.sum(dxk).over(upto).alias("_a_in"),
-        F.sum(dxk * dxk).over(upto).alias("_b_in"),
+        F.coalesce(F.sum(value).over(upto), F.lit(0.0)).alias("_s_in"),
+        F.coalesce(F.sum(dxk).over(upto), F.lit(0.0)).alias("_a_in"),
+        F.coalesce(F.sum(dxk * dxk).over(upto), F.lit(0.0)).alias("_b_in"),
     )
     totals = d.groupBy("target", "_chunk").agg(
         F.count(value).alias("_n_c"), F.sum(value).alias("_s_c"), F.sum(dxk).alias("_a_c"),
@@ -78,8 +79,7 @@ def running_moments(rates: DataFrame, value: str = "cross_rate", chunk: str | in
 
 
 def _sample_stddev(n, d1, d2):
-    variance = (d2 - d1 * d1 / n) / (n - 1)
-    return F.when(n > 1, F.sqrt(F.greatest(variance, F.lit(0.0))))
+    return F.when(n > 1, F.sqrt(F.greatest((d2 - d1 * d1 / n) / (n - 1), F.lit(0.0))))
 
 
 def running_stats(rates: DataFrame, value: str = "cross_rate", extra: tuple[str, ...] = (),
@@ -126,17 +126,15 @@ def cross_rate_alerts(rates: DataFrame, k: float = 3.0, value: str = "cross_rate
     """Intervals where a target's rate departs from the mean of all its earlier rows
     by more than ``k`` sample standard deviations; at least two earlier rows needed.
 
-    The statistics of the earlier rows are the running moments minus the row itself.
+    The row itself never enters the sums: taking a large jump out of them again would
+    erase a small earlier spread.
     """
-    m = running_moments(rates, value, chunk)
-    n = F.col("_n") - 1
-    prior_sum = F.col("_sum") - F.col(value)
-    d1 = F.col("_d1") - F.col("_dx")
-    d2 = F.col("_d2") - F.col("_dx") * F.col("_dx")
+    m = running_moments(rates, value, chunk, earlier_only=True)
+    n = F.col("_n")
     prior = m.select(
         "target", "window_start", value, n.alias("_prior_n"),
-        (prior_sum / n).alias("prior_mean"),
-        _sample_stddev(n, d1, d2).alias("prior_stddev"),
+        F.when(n > 0, F.col("_sum") / n).alias("prior_mean"),
+        _sample_stddev(n, F.col("_d1"), F.col("_d2")).alias("prior_stddev"),
     )
     flagged = prior.where(
         (F.col("_prior_n") >= 2)

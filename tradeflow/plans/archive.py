@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,14 +24,15 @@ def archive_trade_ticks(spark: SparkSession, landed: DataFrame, archive: str, qu
     the anti-join includes ``trade_date`` (shared by all copies of a trade)
     so only the archive partitions of the loaded dates are read. New rows are
     appended partitioned by ``trade_date``; invalid rows go to ``quarantine``
-    with the first failed rule as reason.
+    with the first failed rule as reason, each once however often it is loaded.
     """
     typed = ticks.typed_ticks(landed).where(ticks.valid_amounts())
     w = Window.partitionBy("symbol", "trade_id").orderBy("ingest_time")
     firsts = typed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
     firsts = firsts.withColumn("trade_date", utc_date_of_timestamp("trade_time")).select(*ARCHIVE_COLUMNS)
-    existing = _existing_keys(spark, archive)
-    if existing is not None:
+    stored = _stored(spark, archive)
+    if stored is not None:
+        existing = stored.select("trade_date", "symbol", "trade_id")
         firsts = firsts.join(existing, ["trade_date", "symbol", "trade_id"], "left_anti")
     firsts = firsts.persist()
     try:
@@ -38,14 +40,21 @@ def archive_trade_ticks(spark: SparkSession, landed: DataFrame, archive: str, qu
         firsts.write.mode("append").partitionBy("trade_date").parquet(archive)
     finally:
         firsts.unpersist()
-    ticks.quarantine_bad_ticks(landed).write.mode("append").parquet(quarantine)
+    rejects = ticks.quarantine_bad_ticks(landed)
+    held = _stored(spark, quarantine)
+    if held is not None:
+        rejects = rejects.exceptAll(held.select(rejects.columns)).checkpoint()
+    rejects.write.mode("append").parquet(quarantine)
     return added
 
 
-def _existing_keys(spark: SparkSession, archive: str) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """What is stored at ``path``; None only where nothing has been written yet."""
     try:
-        return spark.read.parquet(archive).select("trade_date", "symbol", "trade_id")
-    except Exception:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -30,7 +30,7 @@ def read_topic(spark: SparkSession, fmt: str = "kafka", path: str | None = None,
 
 def read_topic_from(spark: SparkSession, topics: str, bootstrap_servers: str, group_id_prefix: str,
                     starting_offsets: str = "latest", extra: dict[str, str] | None = None) -> DataFrame:
-    """Kafka subscription with consumer settings: start position, group id prefix, no auto-commit.
+    """Kafka subscription with consumer settings: start position and group id prefix.
 
     Offsets are tracked by the query checkpoint, never committed to the broker.
     """
@@ -39,7 +39,6 @@ def read_topic_from(spark: SparkSession, topics: str, bootstrap_servers: str, gr
         "subscribe": topics,
         "startingOffsets": starting_offsets,
         "groupIdPrefix": group_id_prefix,
-        "kafka.enable.auto.commit": "false",
     }
     options.update(extra or {})
     return read_topic(spark, "kafka", options=options)

@@ -9,6 +9,7 @@ available input for bounded runs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -198,7 +199,9 @@ def latest_vwap_upsert(spark: SparkSession, records: DataFrame, table: str, chec
 def _previous_version(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
     try:
         stored = spark.read.parquet(table)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     older = stored.where(F.col(sinks.BATCH_COLUMN) < batch_id)
     last = older.agg(F.max(sinks.BATCH_COLUMN)).first()[0]
