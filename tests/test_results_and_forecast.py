@@ -45,11 +45,11 @@ def test_forecast_matches_pandas(spark, small_dir):
 
 
 def test_text_interval_round_trip(spark, tmp_path):
-    from tradeflow.streaming.sinks import interval_text_lines
+    from tradeflow.streaming.sinks import write_interval_text
     from tradeflow.streaming.trades import read_interval_text
 
     df = spark.createDataFrame(pd.DataFrame({"window_start": pd.to_datetime(["2026-03-02 00:00:10"]),
-                                             "symbol": ["A"], "vwap": [7.48644393241e-06]}))
-    interval_text_lines(df).write.partitionBy("interval_ms").text(str(tmp_path / "t"))
+                                             "symbol": ["A,\n\"B"], "vwap": [7.48644393241e-06]}))
+    write_interval_text(df, str(tmp_path / "t"))
     back = read_interval_text(spark, str(tmp_path / "t"), df.schema).collect()[0]
-    assert back["symbol"] == "A" and back["vwap"] == pytest.approx(7.48644393241e-06, rel=1e-15)
+    assert back["symbol"] == "A,\n\"B" and back["vwap"] == pytest.approx(7.48644393241e-06, rel=1e-15)

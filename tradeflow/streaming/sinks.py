@@ -82,22 +82,12 @@ def preview(df: DataFrame, interval_seconds: int = 10, rows: int = 10, output_mo
     return to_console(df, interval_seconds, output_mode=output_mode, num_rows=rows)
 
 
-def interval_text_lines(df: DataFrame, interval_col: str = "window_start") -> DataFrame:
-    """Rows as one text line each (comma-separated, as Spark writes values) plus the
-    interval's epoch milliseconds as a partition column ``interval_ms``."""
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
-    return df.select(
-        F.concat_ws(",", *fields).alias("value"),
-        F.unix_millis(F.col(interval_col)).alias("interval_ms"),
-    )
-
-
-def write_interval_text(df: DataFrame, path: str, checkpoint: str, name: str,
-                        interval_col: str = "window_start", trigger: dict | None = None) -> StreamingQuery:
-    """Appends rows as text lines, one folder per interval (``interval_ms=...``); exactly once."""
-    writer = (
-        interval_text_lines(df, interval_col).writeStream.queryName(name).format("text")
-        .partitionBy("interval_ms").option("path", path).option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return with_trigger(writer, trigger).start()
+def write_interval_text(df: DataFrame, path: str, interval_col: str = "window_start") -> None:
+    """Writes rows as text, one JSON object per line, in one folder per interval (``interval_ms=...``).
+
+    Folders of intervals that ``df`` holds are replaced and others stay, so
+    each folder shows the latest state of its interval.
+    """
+    lines = df.select(F.to_json(F.struct("*")).alias("value"), F.unix_millis(interval_col).alias("interval_ms"))
+    lines.repartition("interval_ms").write.partitionBy("interval_ms").mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").text(path)

@@ -15,17 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions import messages, results
-from tradeflow.functions.amounts import interval_ms, interval_text, vwap_ratio
+from tradeflow.functions.amounts import interval_text, vwap_ratio
 from tradeflow.operators import cross, ticks
+from tradeflow.operators.stats import running_stats
 from tradeflow.streaming import sinks
 from tradeflow.streaming.checkpoints import use_rocksdb_state
-from tradeflow.streaming.processors import OUTPUT_SCHEMA, FirstDelivery, RunningRateStats
+from tradeflow.streaming.processors import ID_BITS, OUTPUT_SCHEMA, FirstDelivery, RunningRateStats
 
 # Landed trades may arrive up to three hours after trade time; event-time
 # state is kept a little longer so that no such trade is dropped.
 LATENESS = "4 hours"
-# Copies of a landed trade arrive within minutes; keys are remembered this long.
-REDELIVERY_HORIZON = "1 day"
 
 TRADE_VIEW = "trade_stream"
 
@@ -213,35 +212,36 @@ def _previous_version(spark: SparkSession, table: str, batch_id: int) -> DataFra
 # --- landed trade stream --------------------------------------------------------
 
 def dedupe_trades_stream(spark: SparkSession, ticks_stream: DataFrame, path: str, checkpoint: str,
-                         horizon: str = REDELIVERY_HORIZON, arrival_slack: str = "10 minutes",
                          trigger: dict | None = None, name: str = "dedupe_trades_stream") -> StreamingQuery:
     """Appends the first delivery of every landed trade to ``path``; later copies are dropped.
 
-    Keyed state per (symbol, trade_id) remembers a trade for ``horizon`` of
-    arrival time and passes only its earliest copy, also when copies share a
-    micro-batch. Landed files may arrive out of order by up to
-    ``arrival_slack``; rows older than that behind the newest arrival are
-    dropped by the watermark.
-    Output files and state are committed with the checkpoint, so a restart
-    neither repeats nor loses a trade.
+    Keyed state per symbol and range of trade ids holds one bit per trade and
+    passes only a trade's earliest copy, also when copies share a micro-batch.
+    State never expires and no watermark drops rows, so files may land in any
+    order and any time late. Output files and state are committed with the
+    checkpoint, so a restart neither repeats nor loses a trade.
     """
     use_rocksdb_state(spark)
     columns = ["symbol", "trade_id", "trade_time", "price", "qty", "buyer_order_id", "seller_order_id",
                "buyer_is_maker", "ingest_time"]
-    rows = ticks_stream.select(*columns).withWatermark("ingest_time", interval_text(arrival_slack))
-    firsts = rows.groupBy("symbol", "trade_id").transformWithStateInPandas(
-        statefulProcessor=FirstDelivery(interval_ms(horizon)), outputStructType=ticks_stream.select(*columns).schema,
-        outputMode="Append", timeMode="EventTime")
+    rows = ticks_stream.select(*columns, F.shiftright("trade_id", ID_BITS).alias("id_range"))
+    firsts = rows.groupBy("symbol", "id_range").transformWithStateInPandas(
+        statefulProcessor=FirstDelivery(), outputStructType=ticks_stream.select(*columns).schema,
+        outputMode="Append", timeMode="None")
     writer = (firsts.writeStream.queryName(name).outputMode("append").format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint))
     return sinks.with_trigger(writer, trigger).start()
 
 
-def counted_trade_stream(ticks_stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Landed stream to counted trades: typed, usable amounts, each (symbol, trade_id) once."""
-    typed = ticks.typed_ticks(ticks_stream).where(ticks.valid_amounts())
-    return typed.withWatermark("trade_time", interval_text(lateness)).dropDuplicatesWithinWatermark(
-        ["symbol", "trade_id"])
+def counted_trade_stream(ticks_stream: DataFrame, routes: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Landed stream to the counted trades of route legs: typed, usable amounts, each (symbol, trade_id) once.
+
+    All trades move the watermark, so windows close while the legs are quiet;
+    only those of leg symbols are remembered for de-duplication.
+    """
+    typed = ticks.typed_ticks(ticks_stream).where(ticks.valid_amounts()).withWatermark("trade_time", interval_text(lateness))
+    legs = typed.join(cross.leg_symbols(routes), "symbol", "left_semi")
+    return legs.dropDuplicatesWithinWatermark(["symbol", "trade_id"])
 
 
 def cross_rate_early_stream(spark: SparkSession, ticks_stream: DataFrame, routes: DataFrame, table: str,
@@ -256,7 +256,7 @@ def cross_rate_early_stream(spark: SparkSession, ticks_stream: DataFrame, routes
     legs = cross.route_legs(routes)
     totals = legs.groupBy("target").agg(F.count(F.lit(1)).cast("int").alias("legs_total"))
     max_leg = legs.agg(F.max("leg_no")).first()[0] or 0
-    trades = counted_trade_stream(ticks_stream, lateness).join(legs.join(totals, "target"), "symbol")
+    trades = counted_trade_stream(ticks_stream, routes, lateness).join(legs.join(totals, "target"), "symbol")
     aggs = []
     for i in range(1, max_leg + 1):
         on_leg = F.col("leg_no") == i
@@ -313,48 +313,52 @@ def cross_rate_state_stream(spark: SparkSession, ticks_stream: DataFrame, routes
     """Running cross-rate statistics per target over the landed trade stream, carried in
     checkpointed keyed state; every closed interval's row is appended to ``path``."""
     use_rocksdb_state(spark)
-    rates = closed_cross_rates(counted_trade_stream(ticks_stream, lateness), routes, interval)
+    rates = closed_cross_rates(counted_trade_stream(ticks_stream, routes, lateness), routes, interval)
     writer = (running_rate_stats(rates).writeStream.queryName(name).outputMode("append").format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint))
     return sinks.with_trigger(writer, trigger).start()
 
 
-def cross_rate_statistics_stream(spark: SparkSession, records: DataFrame, routes: DataFrame, vwap_path: str,
-                                 stats_path: str, checkpoint: str, interval: str = "10 seconds",
-                                 lateness: str = LATENESS, trigger: dict | None = None,
-                                 name: str = "cross_rate_statistics_stream") -> list[StreamingQuery]:
+def cross_rate_statistics_stream(records: DataFrame, routes: DataFrame, vwap_path: str, stats_path: str,
+                                 checkpoint: str, interval: str = "10 seconds", trigger: dict | None = None,
+                                 name: str = "cross_rate_statistics_stream") -> StreamingQuery:
     """Topic to per-interval symbol VWAPs, cross rates and running statistics, written as text.
 
     Messages are parsed with the defaulting policy; every accepted message
-    counts, repeats included. Two queries share the parsed definition: one
-    writes symbol VWAPs, one folder per interval; the other folds cross rates
-    into keyed state and writes the statistics, one folder per interval.
+    counts, repeats and late ones included, so the checkpointed sums per
+    window and symbol never expire. Each batch rewrites the VWAP folders of the
+    windows it touched, and the statistics folders from the earliest touched
+    rate onwards, as a revised rate changes all later statistics of its route.
+    A retried batch rewrites the same folders.
     """
-    use_rocksdb_state(spark)
-    trades = parsed_wire(records, "defaulted").withWatermark("trade_time", interval_text(lateness))
-    per_symbol = trades.groupBy(F.window("trade_time", interval_text(interval)).alias("w"), "symbol").agg(
-        F.sum(F.col("price") * F.col("qty")).alias("_sn"), F.sum("qty").alias("_sq"))
-    vwaps = per_symbol.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                              "symbol", vwap_ratio("_sn", "_sq").alias("vwap"))
-    vwap_query = sinks.write_interval_text(vwaps, vwap_path, f"{checkpoint}/vwaps", f"{name}_vwaps",
-                                           trigger=trigger)
-    stats = running_rate_stats(closed_cross_rates(trades, routes, interval))
-    stats_query = sinks.write_interval_text(stats, stats_path, f"{checkpoint}/stats", f"{name}_stats",
-                                            trigger=trigger)
-    return [vwap_query, stats_query]
-
+    trades = parsed_wire(records, "defaulted").withColumn("revised", F.current_timestamp())
+    sums = trades.groupBy(F.window("trade_time", interval_text(interval)).alias("w"), "symbol").agg(
+        F.sum(F.col("price") * F.col("qty")).alias("_sn"), F.sum("qty").alias("_sq"), F.max("revised").alias("revised"))
+    table = sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "symbol",
+                        vwap_ratio("_sn", "_sq").alias("vwap"), "revised")
+
+    def write(vwaps: DataFrame, batch_id: int) -> None:
+        vwaps = vwaps.persist()
+        try:
+            latest = vwaps.agg(F.max("revised")).first()[0]
+            touched = vwaps.where(F.col("revised") == latest).select("window_start").distinct()
+            sinks.write_interval_text(vwaps.join(touched, "window_start", "left_semi").drop("revised"), vwap_path)
+            rates = cross.cross_rate(vwaps, routes)
+            since = rates.join(touched, "window_start", "left_semi").agg(F.min("window_start")).first()[0]
+            if since is not None:
+                stats = running_stats(rates, extra=("window_end", "n_legs")).where(F.col("window_start") >= since)
+                sinks.write_interval_text(stats.select(*OUTPUT_SCHEMA.names), stats_path)
+        finally:
+            vwaps.unpersist()
 
+    writer = table.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint) \
+        .foreachBatch(write)
+    return sinks.with_trigger(writer, trigger).start()
 
 
 def read_interval_text(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Reads rows written by ``write_interval_text`` back into typed columns."""
-    lines = spark.read.text(path)
-    parts = F.split(F.col("value"), ",", -1)
-    cols = []
-    for i, field in enumerate(schema.fields):
-        raw = F.when(parts[i] != "", parts[i])
-        cols.append(raw.cast(field.dataType).alias(field.name))
-    return lines.select(*cols)
+    """Reads rows written by ``sinks.write_interval_text`` back into typed columns."""
+    return spark.read.schema(schema).json(path).select(*schema.names)
 
 
 # --- relays -----------------------------------------------------------------------
