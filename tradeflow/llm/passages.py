@@ -108,7 +108,7 @@ def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for part in range(0, len(batch), 200):
             out: dict[str, list] = {"anchor": [], "id": [], "start": [], "strings": [], "bytes": []}
             rows = batch.slice(part, 200)
-            for i, text, spans in zip(rows.column(0).to_pylist(), rows.column(1).cast(pa.binary()).to_pylist(), rows.column(2).to_pylist()):
+            for i, text, spans in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), rows.column(2).to_pylist()):
                 for span in spans:
                     begin = span["start"]
                     out["anchor"].append(span["anchor"])
@@ -241,7 +241,7 @@ def apply_removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for part in range(0, len(batch), 1000):
             rows = batch.slice(part, 1000)
             out: list[list] = [[], [], [], []]
-            for text, spans in zip(rows.column(1).cast(pa.binary()).to_pylist(), rows.column(2)):
+            for text, spans in zip(rows.column(1).to_pylist(), rows.column(2)):
                 text = text or b""
                 kept, reached, removed, runs, last = [], 0, 0, 0, -1
                 if spans.is_valid and len(spans.values):
@@ -269,7 +269,7 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without an id are returned whole and not compared; rows that repeat an id share what is
     removed at a place.
     """
-    narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     known = narrow.where("id is not null")
     found = known.mapInArrow(find_stretches, STRETCH)
     dealt = found.repartition("anchor").sortWithinPartitions("anchor", "whole", "id", "start")
@@ -281,5 +281,7 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     removed = judged.where("settled").select("id", "start", "strings").union(resolved)
     removed = removed.groupBy("id").agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
-    outcome = narrow.join(removed, "id", "left").select("id", "text", "spans")
+    # `known` is joined by id here as above, so both joins read one shuffle of the texts.
+    outcome = known.join(removed, "id", "left").select("id", "text", "spans")
+    outcome = outcome.union(narrow.where("id is null").withColumn("spans", F.lit(None)))
     return outcome.mapInArrow(apply_removal, "id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary").withColumnRenamed("id", id_col)
