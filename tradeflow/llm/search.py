@@ -62,6 +62,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, scale: float = 64.0, id_col
     Components become floor(scale * x). Queries are the rows for which the column condition
     `is_query` holds, and candidates are all other rows. Vectors that are null, empty, or hold a
     null or non-finite component take no part, and only vectors of equal length are compared.
+    A query id that repeats asks once, with its smallest vector; a candidate that repeats is found as often.
     Returns `query_id`, `rank` (from 1), the neighbour's id and `score`; ties go to the smaller id.
 
     Each turn scores all pairs in blocks and counts scores in a histogram per query, which
@@ -78,7 +79,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, scale: float = 64.0, id_col
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
     candidates = blocks.select("dim", F.pmod(F.xxhash64("ids"), F.lit(slots)).alias("slot"), F.col("ids").alias("c_ids"), F.col("vectors").alias("c_vectors"))
 
-    queries = rows.where("asks").select("id", "dim", "vector").checkpoint()
+    asked_once = F.min(F.struct("dim", "vector")).alias("query")
+    queries = rows.where("asks").groupBy("id").agg(asked_once).select("id", "query.*").checkpoint()
     largest = rows.agg(F.max(F.col("dim") * F.pow(F.array_max(F.transform("vector", F.abs)).cast("double"), 2.0))).first()[0]
     bound = int(largest or 0) + 1
 
