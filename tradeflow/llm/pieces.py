@@ -10,6 +10,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from operator import add
 from zlib import crc32
 
 import numpy as np
@@ -50,13 +51,11 @@ class Vocabulary:
 
     def parts(self, marked: str) -> list[str]:
         """Cut a word where no piece spans two neighbouring characters, as before punctuation."""
-        joined, parts, start = self.joined, [], 0
-        for k in range(1, len(marked)):
-            if marked[k - 1 : k + 1] not in joined:
-                parts.append(marked[start:k])
-                start = k
-        parts.append(marked[start:])
-        return parts
+        joined = self.joined
+        cuts = [k for k, pair in enumerate(map(add, marked, marked[1:]), 1) if pair not in joined]
+        if not cuts:
+            return [marked]
+        return [marked[a:b] for a, b in zip([0, *cuts], [*cuts, len(marked)])]
 
     def merge(self, part: str, key: int = 0, limit: int = 0) -> tuple[list[int], int]:
         """Symbols of a part after all merges (-1 where one was joined to its left) and the number of merges.
@@ -64,16 +63,18 @@ class Vocabulary:
         An unknown character is the symbol -2 and never merges. A popped merge is skipped
         where the hash of `key`, position and piece falls under `limit` (of 2**32).
         """
-        merges, ids = self.merges, self.ids
-        symbols = [ids.get(c, -2) for c in part]
+        joins, ids = self.merges.get, self.ids.get
+        symbols = [ids(c, -2) for c in part]
         size = len(symbols)
         agenda = []
+        current = [0] * (size + 1)  # the agenda entry that holds for the pair at each place
         left = symbols[0]
         for i in range(1, size):
             right = symbols[i]
-            found = merges.get(left << 32 | right)
+            found = joins(left << 32 | right)
             if found is not None:
-                agenda.append(found | (i - 1) << 32)
+                current[i - 1] = found = found | (i - 1) << 32
+                agenda.append(found)
             left = right
         if not agenda:
             return symbols, 0
@@ -84,8 +85,7 @@ class Vocabulary:
         while agenda:
             entry = heappop(agenda)
             i = entry >> 32 & 0xFFFFFFFF
-            left, j = symbols[i], after[i]
-            if left < 0 or j >= size or merges.get(left << 32 | symbols[j], 0) | i << 32 != entry:
+            if current[i] != entry:
                 continue
             piece = entry & 0xFFFFFFFF
             if limit:
@@ -93,18 +93,24 @@ class Vocabulary:
                 if (mixed ^ mixed >> 15) * 0x297A2D39 & 0xFFFFFFFF < limit:
                     continue
             done += 1
+            j = after[i]
             symbols[i], symbols[j] = piece, -1
+            current[i] = current[j] = 0
             j = after[i] = after[j]
             before[j] = i
             if j < size:
-                found = merges.get(piece << 32 | symbols[j])
+                found = joins(piece << 32 | symbols[j])
                 if found is not None:
-                    heappush(agenda, found | i << 32)
+                    current[i] = found = found | i << 32
+                    heappush(agenda, found)
             h = before[i]
             if h >= 0:
-                found = merges.get(symbols[h] << 32 | piece)
-                if found is not None:
-                    heappush(agenda, found | h << 32)
+                found = joins(symbols[h] << 32 | piece)
+                if found is None:
+                    current[h] = 0
+                else:
+                    current[h] = found = found | h << 32
+                    heappush(agenda, found)
         return symbols, done
 
 
@@ -188,6 +194,8 @@ class WordPieces(Remembering):
         self.literal = array("i", [vocabulary.byte_ids[b] for b in MARK.encode()]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        if MARK not in word:
+            return self.keep(word, b"".join(map(self.parts.__getitem__, self.vocabulary.parts(MARK + word.replace(" ", MARK)))))
         # A mark that the text itself holds must not read as a space again: it goes out as bytes.
         pieces = []
         for k, run in enumerate(word.split(MARK)):
