@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["trade_ticks", "trade_wire", "vwap_feed", "symbols", "cross_routes"]
+TABLES = ["trade_ticks", "trade_wire", "vwap_feed", "symbols", "cross_routes", "order_accounts"]
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

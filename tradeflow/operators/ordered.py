@@ -76,3 +76,18 @@ def running_max_before(df: DataFrame, keys: list[str], order: str, width: int, v
     summary = summary.select(*keys, "_chunk", F.max("_chunk_max").over(wc).alias("_earlier"))
     d = d.join(summary, [*keys, "_chunk"])
     return d.select(*df.columns, F.greatest("_in_chunk", "_earlier").alias(alias))
+
+
+def running_sums(df: DataFrame, keys: list[str], order: str, width: int, values: list[str]) -> DataFrame:
+    """Adds ``total_<v>`` for each ``v`` in ``values``: its sum over the rows of the same ``keys``
+    whose ``order`` is not greater. NULL when all of them are NULL; exact for decimals and integers.
+    """
+    d = _clustered(df, keys, order, width)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    within = d.select("*", *[F.sum(v).over(w).alias(f"_in_{v}") for v in values])
+    summary = d.groupBy(*keys, "_chunk").agg(*[F.sum(v).alias(f"_chunk_{v}") for v in values])
+    wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "_chunk", *[F.sum(f"_chunk_{v}").over(wc).alias(f"_earlier_{v}") for v in values])
+    joined = within.join(summary, [*keys, "_chunk"])
+    total = lambda v: F.coalesce(F.col(f"_in_{v}") + F.col(f"_earlier_{v}"), f"_in_{v}", f"_earlier_{v}")
+    return joined.select(*df.columns, *[total(v).alias(f"total_{v}") for v in values])

@@ -52,6 +52,8 @@ JOBS = {
     "route_discovery": market.route_discovery,
     "implied_usdq_values": market.implied_usdq_values,
     "arbitrage_triangles": market.arbitrage_triangles,
+    "indirect_market_makers": market.indirect_market_makers,
+    "published_vwap_audit": market.published_vwap_audit,
     "trade_sql_view": landed.trade_sql_view,
     "cross_rate_forecast": landed.cross_rate_forecast,
     "ohlcv_bars": landed.ohlcv_bars,

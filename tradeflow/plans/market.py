@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeflow.operators import orders, quantiles, routes, ticks, usdq, vwap
-from tradeflow.sources.tables import SYMBOLS, TRADE_TICKS, read_table
+from tradeflow.operators import accounts, history, orders, quantiles, routes, ticks, usdq, vwap
+from tradeflow.sources.tables import ORDER_ACCOUNTS, SYMBOLS, TRADE_TICKS, VWAP_FEED, read_table
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,12 @@ def implied_usdq_values(spark: SparkSession, data_dir: str, max_hops: int = 3) -
 
 def arbitrage_triangles(spark: SparkSession, data_dir: str, interval: str = "1 minute") -> DataFrame:
     return routes.arbitrage_triangles(vwap.interval_vwap(_counted(spark, data_dir), interval), _symbols(spark, data_dir))
+
+
+def indirect_market_makers(spark: SparkSession, data_dir: str, interval: str = "1 hour") -> DataFrame:
+    owners = read_table(spark, data_dir, ORDER_ACCOUNTS)
+    return accounts.indirect_market_makers(_counted(spark, data_dir), owners, _symbols(spark, data_dir), interval)
+
+
+def published_vwap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.published_vwap_audit(read_table(spark, data_dir, VWAP_FEED), _counted(spark, data_dir))

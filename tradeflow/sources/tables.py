@@ -9,6 +9,7 @@ TRADE_WIRE = "trade_wire"
 VWAP_FEED = "vwap_feed"
 SYMBOLS = "symbols"
 CROSS_ROUTES = "cross_routes"
+ORDER_ACCOUNTS = "order_accounts"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeflow.functions import messages, results
 from tradeflow.functions.amounts import interval_text, vwap_ratio
 from tradeflow.operators import cross, ticks
+from tradeflow.operators.history import trades_vs_history
 from tradeflow.operators.stats import running_stats
 from tradeflow.streaming import sinks
 from tradeflow.streaming.checkpoints import use_rocksdb_state
@@ -401,6 +402,23 @@ def results_relay(records: DataFrame, checkpoint: str, fmt: str = "console", pat
     return sinks.with_trigger(writer, trigger or {"continuous": "1 second"}).start()
 
 
+def live_trades_vs_history(spark: SparkSession, records: DataFrame, history: str, path: str, checkpoint: str,
+                           trigger: dict | None = None, name: str = "live_trades_vs_history") -> StreamingQuery:
+    """Every accepted topic trade beside its symbol's VWAP in the last closed interval of history.
+
+    ``history`` is the path of a stored interval VWAP table. Start position and consumer group
+    are options of the topic reader that gives ``records``. A row depends on its own message and
+    on history only; each batch has its own folder below ``path``, which a retry overwrites.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        past = batch.sparkSession.read.parquet(history)
+        trades_vs_history(batch, past).write.mode("overwrite").parquet(f"{path}/{sinks.BATCH_COLUMN}={batch_id}")
+
+    writer = parsed_wire(records).writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(write)
+    return sinks.with_trigger(writer, trigger).start()
+
+
 # --- fan-out and previews ------------------------------------------------------------
 
 def preview_batches(df: DataFrame, path: str, checkpoint: str, stage: str, rows: int = 10,
