@@ -432,6 +432,7 @@ def preview_batches(df: DataFrame, path: str, checkpoint: str, stage: str, rows:
     def write(batch: DataFrame, batch_id: int) -> None:
         head = batch.limit(rows)
         if console:
+            print(f"{stage}, batch {batch_id}")
             head.show(rows, truncate=False)
         text = F.to_json(F.struct(*[F.col(c) for c in batch.columns]))
         head.select(F.lit(stage).alias("stage"), F.lit(batch_id).alias("preview_batch"), text.alias("record")) \
@@ -442,13 +443,15 @@ def preview_batches(df: DataFrame, path: str, checkpoint: str, stage: str, rows:
     return sinks.with_trigger(writer, trigger).start()
 
 
-def fan_out_outputs(spark: SparkSession, records: DataFrame, root: str, trigger: dict | None = None,
-                    trade_schema=None) -> dict[str, StreamingQuery]:
+def fan_out_outputs(spark: SparkSession, records: DataFrame, root: str, trigger: dict | None = None, trade_schema=None,
+                    topic: dict[str, str] | None = None, console: bool = True) -> dict[str, StreamingQuery]:
     """Several outputs from one read of the trade topic.
 
     One query reads the topic once and appends typed trades to
     ``root/trades`` (exactly once, file sink). Downstream queries stream that
-    table: the cumulative VWAP publish, the sliding window sums and a preview.
+    table: the cumulative VWAP publish, the sliding window sums, and previews of
+    trades and changed windows, printed when ``console``. With ``topic`` (Kafka
+    options) the publish goes to that topic, otherwise to ``root/published``.
     The caller waits on them together, e.g. with
     ``spark.streams.awaitAnyTermination()``.
     """
@@ -468,11 +471,13 @@ def fan_out_outputs(spark: SparkSession, records: DataFrame, root: str, trigger:
     ).select(F.col("symbol").cast("binary").alias("key"),
              vwap_ratio("_sn", "_sq").cast("string").cast("binary").alias("value"),
              "symbol", "trades", vwap_ratio("_sn", "_sq").alias("vwap"))
-    queries["publish"] = sinks.publish_results(cumulative, "fan_out_publish", f"{root}/ckpt/publish", "parquet",
-                                               None, "complete", trigger, f"{root}/published")
+    queries["publish"] = sinks.publish_results(cumulative, "fan_out_publish", f"{root}/ckpt/publish",
+                                               "kafka" if topic else "parquet", topic, "complete", trigger, f"{root}/published")
     window = F.window("trade_time", interval_text("10 seconds"), interval_text("5 seconds"))
     queries["windows"] = sinks.publish_results(_window_sums(contributing, window), "fan_out_windows",
                                                f"{root}/ckpt/windows", "parquet", None, "complete", trigger,
                                                f"{root}/windows")
-    queries["preview"] = preview_batches(trades, f"{root}/preview", f"{root}/ckpt/preview", "trades", trigger=trigger)
+    queries["preview"] = preview_batches(trades, f"{root}/preview", f"{root}/ckpt/preview", "trades", trigger=trigger, console=console)
+    queries["window_preview"] = preview_batches(_window_sums(contributing, window), f"{root}/preview", f"{root}/ckpt/window_preview",
+                                                "windows", output_mode="update", trigger=trigger, console=console)
     return queries
