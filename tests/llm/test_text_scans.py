@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from tradeflow.llm.licenses import scan_licenses
-from tradeflow.llm.pseudonyms import check_digit, pseudonymise
+from tradeflow.llm.pseudonyms import check_digit, hide, pseudonymise
 from tradeflow.llm.toxicity import learn_toxicity, score_toxicity
 
 CALM = "the river runs past old houses and people walk along it every morning with their dogs".split()
@@ -99,3 +99,16 @@ def test_pseudonyms_keep_formats_and_link_equal_values(documents):
     assert found[6].text.startswith("2021-02-31 300.1.1.1")
     assert {r.text for r in pseudonymise(documents(rows[:1]), "other").collect()} != {found[1].text}
     assert pseudonymise(documents([]), "key").count() == 0
+
+
+def test_card_numbers_beside_other_numbers_are_hidden():
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"]  # void numbers for trials
+    for card in cards:
+        for text in ("{} 12/26", "{} 123", "{}-1226", "7 {}", "2026 {} 04 28", "12-{}", "{} 999 {}"):
+            hidden, counts = hide(text.format(card, card), b"key")
+            assert card not in hidden and counts["card"] == text.count("{}"), (text, card, hidden)
+            assert re.sub("[0-9]", "0", hidden) == re.sub("[0-9]", "0", text.format(card, card))
+    hidden, counts = hide("078-05-1120 4111111111111111 2021-03-04", b"key")  # invented, and a number known to be void
+    assert counts == {"ssn": 1, "card": 1, "date": 1}
+    assert hide("078-05-1120 12345", b"key")[1] == {"ssn": 1}
+    assert hide("4000 1234 5678 9999", b"key") == ("4000 1234 5678 9999", {})

@@ -29,11 +29,13 @@ SHAPES = {
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "date": r"\b(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9][./][01][0-9][./](?:19|20)[0-9]{2})\b",
     "ip": r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])",
-    "card": r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])",
+    "card": r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,40}(?![\w-])",  # with numbers that stand beside it
     "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "phone": r"(?<![\w])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![\w-])|(?<!\w)\+[0-9]{8,15}(?!\w)",
 }
 FINDER = re.compile("|".join(f"(?P<{kind}>{shape})" for kind, shape in SHAPES.items()))
+AFTER_CARD = re.compile("|".join(f"(?P<{kind}>{SHAPES[kind]})" for kind in ("ssn", "phone")))
+PRINTED = re.compile(r"[0-9]{4}(?:[ -][0-9]{4}){2}(?:[ -][0-9]{1,4}){1,2}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}")  # groups of a card number
 HINT = re.compile(r"[0-9@]|[\"'][^\s\"']{6,}[\"']")
 
 
@@ -94,12 +96,36 @@ def fill(template: str, digits: str) -> str:
 
 def card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
-    if check_digit(digits[:-1]) != int(digits[-1]):
+    if len(digits) > 19 or check_digit(digits[:-1]) != int(digits[-1]):
         return None
     body = f"{permute(int(digits[:-1]), 10 ** (len(digits) - 1), key, 'card'):0{len(digits) - 1}d}"
     return fill(text, body + str(check_digit(body)))
 
 
+def card_runs(text: str) -> list[tuple[int, int]]:
+    """Where valid card numbers stand among other numbers, from left to right.
+
+    A run takes whole groups of digits, of which only the last may have fewer than four: a table
+    of short numbers would else be full of chance hits. Of runs that overlap, one that begins
+    like the cards of the large issuers goes first, then the leftmost and longest.
+    """
+    groups = [group.span() for group in re.finditer("[0-9]+", text)]
+    valid = []
+    for k, (start, _) in enumerate(groups):
+        digits = ""
+        for a, b in groups[k:]:
+            digits += text[a:b]
+            if 13 <= len(digits) <= 19 and check_digit(digits[:-1]) == int(digits[-1]):
+                valid.append((digits[0] not in "3456", start, -b))
+            if b - a < 4 or len(digits) >= 19:
+                break
+    runs: list[tuple[int, int]] = []
+    for _, start, end in sorted(valid):
+        if all(-end <= a or b <= start for a, b in runs):
+            runs.append((start, -end))
+    return sorted(runs)
+
+
 def iban(text: str, key: bytes) -> str | None:
     plain = text.replace(" ", "")
     value = lambda s: int("".join(str(int(c, 36)) for c in s))
@@ -168,18 +194,38 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return MOVES[kind](value, key)
 
 
+def find_values(text: str, key: bytes, at: int, end: int) -> Iterator[tuple[int, int, str, str]]:
+    """Valid values between two places of a text: (start, end, kind, pseudonym)."""
+    while match := FINDER.search(text, at, end):
+        kind, start, at = match.lastgroup, match.start(), match.end()
+        new = pseudonym(kind, match[0], key)
+        if new is not None:
+            yield start, at, kind, new
+        elif kind == "card":
+            runs = card_runs(match[0])
+            reached = start
+            for a, b in runs:
+                yield from find_values(text, key, reached, start + a)
+                yield start + a, start + b, kind, pseudonym(kind, match[0][a:b], key)
+                reached = start + b
+            if runs:
+                at = reached
+            elif not PRINTED.fullmatch(match[0]):  # several numbers, so any may be a value of its own
+                other = AFTER_CARD.match(text, start, end)
+                at = other.end() if other else start + 1
+                if other:
+                    yield start, at, other.lastgroup, pseudonym(other.lastgroup, other[0], key)
+
+
 def hide(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with every valid value replaced, and how many of each kind there were."""
     counts: dict[str, int] = {}
-
-    def replace(match: re.Match) -> str:
-        new = pseudonym(match.lastgroup, match[0], key)
-        if new is None:
-            return match[0]
-        counts[match.lastgroup] = counts.get(match.lastgroup, 0) + 1
-        return new
-
-    return FINDER.sub(replace, text), counts
+    parts, reached = [], 0
+    for start, end, kind, new in find_values(text, key, 0, len(text)):
+        parts += [text[reached:start], new]
+        reached = end
+        counts[kind] = counts.get(kind, 0) + 1
+    return "".join([*parts, text[reached:]]), counts
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
