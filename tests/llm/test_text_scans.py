@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tradeflow.llm.licenses import scan_licenses
+from tradeflow.llm.licenses import LICENSES, _fields, scan_licenses
 from tradeflow.llm.pseudonyms import check_digit, hide, pseudonymise
 from tradeflow.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -81,6 +81,43 @@ def test_license_rules_and_suppression(documents):
     assert scan_licenses(documents([])).count() == 0
 
 
+def example(pattern):
+    """A text that a license pattern matches: without optional parts, with the first of all choices."""
+    before = None
+    while before != pattern:
+        before, pattern = pattern, re.sub(r"\(\?:[^()]*\)\?", "", pattern)
+    pattern = re.sub(r"\(\?:([^()|]*)[^()]*\)", r"\1", pattern)
+    pattern = re.sub(r"\[(.)[^]]*\]\+?", r"\1", re.sub(r"\[[^]]*\]\*", "", pattern))
+    return re.sub(r".\?", "", pattern).replace("\\", "")
+
+
+def test_every_license_rule_finds_a_text_that_holds_nothing_else(documents):
+    cases = []
+    for line in LICENSES.splitlines():
+        label, _, name, spdx, address = _fields(line)
+        cases += [(label, text) for text in (example(name), f"provided under {example(name)}", f"SPDX-License-Identifier: {example(spdx)}", example(address))]
+    cases += [("mit", "Expat License"), ("lgpl", "GNU Library General Public License"), ("python", "PSF license")]
+    found = {r.doc_id: r.labels.split(",") for r in scan_licenses(documents([(k, text) for k, (_, text) in enumerate(cases)])).collect()}
+    assert [case for k, case in enumerate(cases) if case[0] not in found[k]] == []
+
+
+def test_license_addresses_may_name_a_version(documents):
+    texts = {
+        "https://www.gnu.org/licenses/gpl-3.0.html": "gpl",
+        "https://www.gnu.org/licenses/old-licenses/lgpl-2.1.html": "lgpl",
+        "https://www.gnu.org/licenses/agpl-3.0.html": "agpl",
+        "https://www.eclipse.org/legal/epl-2.0": "epl",
+        "http://www.eclipse.org/legal/epl-v10.html": "epl",
+        "https://www.boost.org/LICENSE_1_0.txt": "boost",
+        "https://mariadb.com/bsl11/": "busl",
+        "https://www.mongodb.com/licensing/server-side-public-license": "sspl",
+        "https://www.perlfoundation.org/artistic-license-20.html": "artistic",
+        "https://www.gnu.org/licenses/gpl-faq.html": "",
+    }
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def test_pseudonyms_keep_formats_and_link_equal_values(documents):
     card = "4000 1234 5678 901" + str(check_digit("400012345678901"))
     assert len(card) == 19

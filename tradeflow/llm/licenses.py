@@ -8,14 +8,16 @@ priority is dropped: "general public license" inside "lesser general public lice
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # label | keyword | name | SPDX identifiers | address
 LICENSES = """
-mit|mit|(?:the )?(?:mit|expat|x11) licen[cs]e|mit(?:-0)?|opensource\\.org/licenses?/mit
+mit| licen|(?:the )?(?:mit|expat|x11) licen[cs]e|mit(?:-0)?|opensource\\.org/licenses?/mit
 apache|apache|(?:the )?apache (?:software )?licen[cs]e(?:,? ?(?:version|v\\.?)? ?[12]\\.[01])?|apache-[12]\\.[01]|apache\\.org/licenses?
-lgpl|lesser|(?:the )?(?:gnu )?(?:lesser|library) general public licen[cs]e|lgpl-[23]\\.[01][a-z+-]*|gnu\\.org/licenses?/(?:old-licenses/)?lgpl
+lgpl|general public|(?:the )?(?:gnu )?(?:lesser|library) general public licen[cs]e|lgpl-[23]\\.[01][a-z+-]*|gnu\\.org/licenses?/(?:old-licenses/)?lgpl
 agpl|affero|(?:the )?(?:gnu )?affero general public licen[cs]e|agpl-[13]\\.0[a-z+-]*|gnu\\.org/licenses?/agpl
 gpl|general public|(?:the )?(?:gnu )?general public licen[cs]e|gpl-[123]\\.0[a-z+-]*|gnu\\.org/licenses?/(?:old-licenses/)?gpl
 gfdl|free documentation|(?:the )?(?:gnu )?free documentation licen[cs]e|gfdl-1\\.[123][a-z+-]*|gnu\\.org/licenses?/fdl
@@ -32,7 +34,7 @@ zlib|zlib|(?:the )?zlib(?:/libpng)? licen[cs]e|zlib|zlib\\.net/zlib_license
 libpng|libpng|(?:the )?libpng licen[cs]e|libpng(?:-2\\.0)?|libpng\\.org/pub/png/src/libpng-license
 boost|boost|(?:the )?boost software licen[cs]e|bsl-1\\.0|boost\\.org/license
 artistic|artistic|(?:the )?artistic licen[cs]e|artistic-[12]\\.0[a-z0-9-]*|perlfoundation\\.org/artistic
-python|python|(?:the )?(?:python software foundation|psf|python) licen[cs]e|(?:psf|python)-2\\.0|python\\.org/psf/license
+python| licen|(?:the )?(?:python software foundation|psf|python) licen[cs]e|(?:psf|python)-2\\.0|python\\.org/psf/license
 php|php|(?:the )?php licen[cs]e|php-3\\.0?1?|php\\.net/license
 ruby|ruby|(?:the )?ruby licen[cs]e|ruby|ruby-lang\\.org/[a-z/]*license
 openssl|openssl|(?:the )?openssl licen[cs]e|openssl|openssl\\.org/source/license
@@ -68,7 +70,7 @@ openrail|rail|(?:the )?(?:bigscience |creativeml )?open ?rail(?:-m|\\+\\+-m)? li
 """.strip()
 
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-HINT = r"(?i)licen[cs]e|spdx|creativecommons\.org|cc[ -]by|cc0|opendatacommons\.org|wtfpl\.net|sil\.org|mpl"
+VERSION = r"(?:[_-](?:public[_-])?licen[cs]e)?(?:[_-]?v?[0-9]+(?:[._-][0-9]+)*(?:-standalone)?)?"  # may end an address
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -80,13 +82,30 @@ def signature_rules() -> list[tuple[str, str, str, int]]:
         label, keyword, name, spdx, address = _fields(line)
         rules += [
             (label, "spdx-license-identifier", rf"spdx-license-identifier:\s*\(?{spdx}(?![\w.-])", 100),
-            (label, "/", rf"(?:https?://)?(?:www\.)?{address}(?![\w-])", 90),
+            (label, _host(address), rf"(?:https?://)?(?:www\.)?{address}{VERSION}(?![\w-])", 90),
             (label, keyword, rf"(?:licensed|released|distributed|available|published|provided)\s+(?:under|by)\s+(?:the\s+terms\s+of\s+)?{name}(?![\w-])", 80),
             (label, keyword, rf"(?<![\w-]){name}(?![\w-])", 60),
         ]
     return sorted(rules, key=lambda rule: -rule[3])
 
 
+def hint() -> str:
+    """A pattern found in every text that any rule matches: the word license, a name without it, or the host of an address."""
+    names, hosts = {"licen[cs]e"}, set()
+    for line in LICENSES.splitlines():
+        _, _, name, _, address = _fields(line)
+        if "licen[cs]e" not in name:
+            names.add(re.sub(r"\(\?:[^()]*\)\?", "", name))
+        hosts.add(_host(address))
+    ends = {host.rpartition(".")[2] for host in hosts}
+    # Hosts are looked up backwards from their last dot, as few characters are dots.
+    return rf"(?i){'|'.join(sorted(names))}|\.(?:{'|'.join(sorted(ends))})(?<={'|'.join(re.escape(host) for host in sorted(hosts))})"
+
+
+def _host(address: str) -> str:
+    return address.partition("/")[0].replace("\\", "")
+
+
 def _fields(line: str) -> list[str]:
     """The fields of a line; a bar inside brackets belongs to its pattern."""
     fields, depth, start = [], 0, 0
@@ -142,7 +161,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rules = signature_rules()
     table = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(("label", "keyword", "pattern", "priority"), rule))) for rule in rules))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    hinted = text.rlike(HINT)
+    hinted = text.rlike(hint())
     rows = docs.select(F.col(id_col).alias("id"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), F.when(hinted, F.translate(text, CAPITALS, SMALL)).alias("text"))
     rows = rows.withColumn("places", F.when(F.col("text").contains("license"), _phrase_places(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))))
     gated = F.filter(table, lambda rule: F.contains(F.col("text"), rule["keyword"]))
