@@ -7,8 +7,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from tradeflow.llm.passages import maximal_repeats, remove_passages
+from tradeflow.llm.passages import crowded_anchors, maximal_repeats, remove_passages
 from tradeflow.llm.repetition import repetition_rules
 from tradeflow.llm.suffixes import common_prefixes, suffix_array
 
@@ -43,6 +44,22 @@ def test_removal_matches_direct_search(documents):
     assert found == removed(rows)
 
 
+def test_removal_spreads_the_strings_of_a_common_passage(documents):
+    draw = random.Random(7)
+    text = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    passage = text(300)
+    rows = [(1000 + k, text(90) + passage[draw.randrange(3) :] + text(90)) for k in range(80)] + passage_rows()
+    for crowd in (0, 3000):  # all groups are too large, or only those of the common passage
+        found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in remove_passages(documents(rows), crowd=crowd).collect()}
+        assert found == removed(rows)
+
+
+def test_crowded_anchors_are_summed_over_batches():
+    batch = lambda *rows: pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32())], ["anchor", "strings"])
+    batches = [batch((1, 50), (2, 50)), batch(), batch((2, 50)), batch((2, 50), (3, 77), (4, 1)), batch((4, 1), (4, 1), (4, 1))]
+    assert [a for found in crowded_anchors(400)(iter(batches)) for a in found.column(0).to_pylist()] == [2, 4]
+
+
 def test_removal_keeps_rows_without_an_id_and_empty_tables(documents):
     text = "y" * 150
     rows = remove_passages(documents([(None, text), (None, text)])).collect()

@@ -4,7 +4,8 @@ Every string of `LEAST` bytes holds an anchor: its 24-byte gram with the smalles
 strings have equal anchors, so a text is cut into stretches whose strings share one anchor,
 and only stretches with the same anchor can hold equal strings. Stretches that are equal as a
 whole are settled by their first occurrence. The others, where a repeat begins or ends, meet in
-an enhanced suffix array, whose common-prefix intervals give the maximal repeats.
+an enhanced suffix array, whose common-prefix intervals give the maximal repeats. Where one
+anchor has too many of them for one task, the earliest place of each string is found by its hash.
 """
 
 from __future__ import annotations
@@ -144,14 +145,18 @@ def maximal_repeats(order: np.ndarray, shared: np.ndarray, left: np.ndarray, lea
                 stack.append((length, begin))
 
 
-def hold_repeats(sizes: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """Stretches with a string whose hash occurs again among them; no other can hold a repeat."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
+def string_hashes(sizes: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of some stretches: (which stretch, place in it, hash)."""
     last = sizes - LEAST + 1
     owner = np.repeat(np.arange(len(texts)), last)
-    first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    at = np.arange(len(owner)) + (first - np.concatenate([[0], np.cumsum(last)[:-1]]))[owner]
-    hashes = PolynomialHash(data).ranges(at, at + LEAST)
+    place = np.arange(len(owner)) - (np.cumsum(last) - last)[owner]
+    at = place + (np.cumsum(sizes) - sizes)[owner]
+    return owner, place, PolynomialHash(np.frombuffer(b"".join(texts), np.uint8)).ranges(at, at + LEAST)
+
+
+def hold_repeats(sizes: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Stretches with a string whose hash occurs again among them; no other can hold a repeat."""
+    owner, _, hashes = string_hashes(sizes, texts)
     order = np.argsort(hashes)
     same = hashes[order[1:]] == hashes[order[:-1]]
     found = np.zeros(len(texts), bool)
@@ -160,6 +165,36 @@ def hold_repeats(sizes: np.ndarray, texts: list[bytes]) -> np.ndarray:
     return found
 
 
+def crowded_anchors(most: int):
+    """From (anchor, strings) of open stretches sorted by anchor: anchors with more than `most` bytes of text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor, size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # the last anchor, which may go on
+        for batch in batches:
+            anchors = np.concatenate([anchor, batch.column(0).to_numpy()])
+            sizes = np.concatenate([size, batch.column(1).to_numpy().astype(np.int64) + LEAST])
+            if len(anchors):
+                first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+                anchors, sizes = anchors[first], np.add.reduceat(sizes, first)
+                yield pa.RecordBatch.from_arrays([pa.array(anchors[:-1][sizes[:-1] > most])], ["anchor"])
+                anchor, size = anchors[-1:], sizes[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(anchor[size > most])], ["anchor"])
+
+    return run
+
+
+def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For (id, text, open stretches): every string of the stretches, by its anchor and hash."""
+    for batch in cut_stretches(batches):
+        for part in range(0, len(batch), 5000):
+            rows = batch.slice(part, 5000)
+            anchors, ids, starts = (rows.column(k).to_numpy() for k in range(3))
+            texts = rows.column(4).to_pylist()
+            owner, place, hashes = string_hashes(np.array([len(t) for t in texts]), texts)
+            columns = [anchors[owner], hashes.view(np.int64), ids[owner], (starts[owner] + place).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "string", "id", "start"])
+
+
 def resolve(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, strings: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
     """Strings of open stretches that start earlier elsewhere, as runs (id, start, strings)."""
     held = hold_repeats(np.array([len(t) for t in texts]), texts)
@@ -259,7 +294,7 @@ def apply_removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([rows.column(0), *(pa.array(c, pa.int64()) for c in out[:3]), pa.array(out[3], pa.binary())], names)
 
 
-def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = CHUNK) -> DataFrame:
     """Remove every byte that lies in a string of 100 bytes which also starts earlier.
 
     Earlier means in a document with a smaller id, or before in the same one; strings are
@@ -267,7 +302,8 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     `n_bytes`, `n_removed`, `n_spans` (runs of removed bytes) and `kept_bytes`, the rest of the
     text as UTF-8 bytes (a cut may fall inside a character). A null text counts as empty. Rows
     without an id are returned whole and not compared; rows that repeat an id share what is
-    removed at a place.
+    removed at a place. Open stretches with one anchor meet in one task up to `crowd` bytes;
+    the strings of larger groups are spread over all tasks.
     """
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     known = narrow.where("id is not null")
@@ -275,11 +311,22 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     dealt = found.repartition("anchor").sortWithinPartitions("anchor", "whole", "id", "start")
     judged = dealt.mapInArrow(compare_stretches, STRETCH).checkpoint()
 
-    contested = judged.where("not settled").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("spans"))
-    cut = known.join(contested, "id").mapInArrow(cut_stretches, "anchor long, id long, start int, strings int, bytes binary")
-    resolved = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(resolve_stretches, "id long, start int, strings int")
+    contested = judged.where("not settled").select("anchor", "id", "start", "strings")
+    removed = judged.where("settled").select("id", "start", "strings")
+    with_spans = lambda spans: known.join(spans.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("spans")), "id")
 
-    removed = judged.where("settled").select("id", "start", "strings").union(resolved)
+    # `judged` keeps each anchor's rows together, so its sizes need no shuffle.
+    crowded = contested.select("anchor", "strings").mapInArrow(crowded_anchors(crowd), "anchor long").checkpoint()
+    if not crowded.isEmpty():
+        strings = with_spans(contested.join(F.broadcast(crowded), "anchor", "left_semi")).mapInArrow(hash_strings, "anchor long, string long, id long, start int")
+        first = strings.groupBy("anchor", "string").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+        later = strings.join(first, ["anchor", "string"]).where(F.struct("id", "start") > F.col("first"))
+        removed = removed.union(later.select("id", "start", F.lit(1).alias("strings")))
+        contested = contested.join(F.broadcast(crowded), "anchor", "left_anti")
+
+    cut = with_spans(contested).mapInArrow(cut_stretches, "anchor long, id long, start int, strings int, bytes binary")
+    resolved = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(resolve_stretches, "id long, start int, strings int")
+    removed = removed.union(resolved)
     removed = removed.groupBy("id").agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
     # `known` is joined by id here as above, so both joins read one shuffle of the texts.
     outcome = known.join(removed, "id", "left").select("id", "text", "spans")
