@@ -40,18 +40,18 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the source mix takes them; those it leaves out go.
+    """Documents as often as the source mix takes them, numbered by `copy`; those it leaves out go.
 
     Rows without an id, and rows that repeat one, stay as long as any of their kind is taken.
     """
     copies = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
     taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns, "copy")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    return encode(docs, tokenizer_file())
+    """Piece ids of every document; copies of one are cut differently."""
+    return encode(docs, tokenizer_file(), copy_col="copy")
 
 
 STAGES = [

@@ -8,10 +8,10 @@ of a word, so a text is merged word by word and each distinct word only once per
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import accumulate, count
 from operator import add
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.llm.hashing import BASE, mix
+
 MARK = "▁"  # stands for a space in pieces
 REMEMBERED = 300_000
+LONG = 24  # merges of a part from which its cuts are too many to remember
 
 
 class Vocabulary:
@@ -57,12 +60,15 @@ class Vocabulary:
             return [marked]
         return [marked[a:b] for a, b in zip([0, *cuts], [*cuts, len(marked)])]
 
-    def merge(self, part: str, key: int = 0, limit: int = 0) -> tuple[list[int], int]:
-        """Symbols of a part after all merges (-1 where one was joined to its left) and the number of merges.
+    def merge(self, part: str, skips: Iterable[int] = ()) -> tuple[list[int], int, int, int]:
+        """Merge a part, but skip the candidates whose numbers, in the order they come up, are in `skips`.
 
-        An unknown character is the symbol -2 and never merges. A popped merge is skipped
-        where the hash of `key`, position and piece falls under `limit` (of 2**32).
+        Returns the symbols (-1 where one was joined to its left), the number of merges, that of
+        candidates, and the next number of `skips` (-1 at its end). An unknown character is the
+        symbol -2 and never merges.
         """
+        skips = iter(skips)
+        skip = next(skips, -1)
         joins, ids = self.merges.get, self.ids.get
         symbols = [ids(c, -2) for c in part]
         size = len(symbols)
@@ -77,22 +83,22 @@ class Vocabulary:
                 agenda.append(found)
             left = right
         if not agenda:
-            return symbols, 0
+            return symbols, 0, 0, skip
         heapify(agenda)
         after = list(range(1, size + 1))
         before = list(range(-1, size))
-        done = 0
+        turn = skipped = 0
         while agenda:
             entry = heappop(agenda)
             i = entry >> 32 & 0xFFFFFFFF
             if current[i] != entry:
                 continue
             piece = entry & 0xFFFFFFFF
-            if limit:
-                mixed = ((key ^ i * 0x9E3779B1 ^ piece * 0x85EBCA77) & 0xFFFFFFFF) * 0x2C1B3C6D & 0xFFFFFFFF
-                if (mixed ^ mixed >> 15) * 0x297A2D39 & 0xFFFFFFFF < limit:
-                    continue
-            done += 1
+            turn += 1
+            if turn > skip >= 0:
+                skip = next(skips, -1)
+                skipped += 1
+                continue
             j = after[i]
             symbols[i], symbols[j] = piece, -1
             current[i] = current[j] = 0
@@ -111,7 +117,7 @@ class Vocabulary:
                 else:
                     current[h] = found = found | h << 32
                     heappush(agenda, found)
-        return symbols, done
+        return symbols, turn - skipped, turn, skip
 
 
 def words_of(text: str) -> list[str]:
@@ -148,7 +154,7 @@ class PartCounts(Remembering):
     """Token count of each part: its symbols less its merges; an unknown character counts its bytes."""
 
     def __missing__(self, part: str) -> int:
-        symbols, merges = self.vocabulary.merge(part)
+        symbols, merges, _, _ = self.vocabulary.merge(part)
         count = len(symbols) - merges
         if -2 in symbols:
             count += sum(len(c.encode()) - 1 for c, symbol in zip(part, symbols) if symbol == -2)
@@ -170,41 +176,84 @@ class WordCounts(Remembering):
         return sum(map(self.__getitem__, words_of(text.replace(MARK, " ")))) if text else 0
 
 
+def skip_gaps(key: int, dropout: float) -> Iterator[int]:
+    """How many candidates merge before each skipped one, when each is skipped with chance `dropout`.
+
+    The numbers come from a keyed hash of their place in the sequence.
+    """
+    with np.errstate(divide="ignore"):
+        rate = np.log1p(-dropout)
+    for first in count(0, 256):
+        drawn = mix(np.uint64(key) + np.arange(first, first + 256, dtype=np.uint64) * BASE)
+        with np.errstate(divide="ignore"):
+            gaps = np.log(((drawn >> np.uint64(12)) + 0.5) / 2.0**52) / rate
+        yield from np.minimum(gaps, 2.0**60).astype(np.int64).tolist()
+
+
 class PartPieces(Remembering):
-    """Piece ids of each part, as bytes of int32, with merges skipped by a keyed hash."""
+    """For (part, skipped candidates): its piece ids, as bytes of int32, and its number of candidates."""
 
-    def __init__(self, vocabulary: Vocabulary, key: int, dropout: float):
-        super().__init__(vocabulary)
-        self.key, self.limit = key, int(dropout * (1 << 32))
+    def __missing__(self, cut: tuple[str, tuple[int, ...]]) -> tuple[bytes, int]:
+        part, skips = cut
+        symbols, _, candidates, _ = self.vocabulary.merge(part, skips)
+        return self.keep(cut, (self.ids(part, symbols), candidates))
 
-    def __missing__(self, part: str) -> bytes:
-        symbols, _ = self.vocabulary.merge(part, crc32(part.encode(), self.key), self.limit)
+    def ids(self, part: str, symbols: list[int]) -> bytes:
         if -2 in symbols:
             byte_ids = self.vocabulary.byte_ids
             symbols = [i for c, symbol in zip(part, symbols) for i in ([byte_ids[b] for b in c.encode()] if symbol == -2 else [symbol])]
-        return self.keep(part, array("i", [i for i in symbols if i >= 0]).tobytes())
+        return array("i", [i for i in symbols if i >= 0]).tobytes()
+
+    def vary(self, part: str, gap: int, gaps: Iterator[int]) -> tuple[bytes, int]:
+        """Piece ids of a part whose candidate number `gap` is the next to skip, and what is left of the gap after it."""
+        ids, candidates = self[part, ()]
+        if gap < candidates and candidates > LONG:
+            symbols, _, candidates, gap = self.vocabulary.merge(part, accumulate(gaps, lambda skip, more: skip + 1 + more, initial=gap))
+            return self.ids(part, symbols), gap - candidates
+        skips: tuple[int, ...] = ()
+        while gap < candidates:
+            skips += (gap,)
+            ids, candidates = self[part, skips]
+            gap += 1 + next(gaps)
+        return ids, gap - candidates
 
 
 class WordPieces(Remembering):
-    """Piece ids of each word of a text, as bytes of int32."""
+    """For each word: its piece ids without dropout, as bytes of int32, its number of candidates, and its parts."""
 
-    def __init__(self, vocabulary: Vocabulary, key: int, dropout: float):
+    def __init__(self, vocabulary: Vocabulary):
         super().__init__(vocabulary)
-        self.parts = PartPieces(vocabulary, key, dropout)
+        self.parts = PartPieces(vocabulary)
         self.literal = array("i", [vocabulary.byte_ids[b] for b in MARK.encode()]).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if MARK not in word:
-            return self.keep(word, b"".join(map(self.parts.__getitem__, self.vocabulary.parts(MARK + word.replace(" ", MARK)))))
-        # A mark that the text itself holds must not read as a space again: it goes out as bytes.
-        pieces = []
+    def __missing__(self, word: str) -> tuple[bytes, int, list[str]]:
+        parts = []
         for k, run in enumerate(word.split(MARK)):
-            marked = ("" if k else MARK) + run.replace(" ", MARK)
-            pieces.append(b"".join(map(self.parts.__getitem__, self.vocabulary.parts(marked))) if marked else b"")
-        return self.keep(word, self.literal.join(pieces))
-
-    def of_text(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, words_of(text))) if text else b""
+            # A mark that the text itself holds must not read as a space again: it is an empty part and goes out as bytes.
+            marked = run.replace(" ", MARK) if k else MARK + run.replace(" ", MARK)
+            parts += [""] * (k > 0) + (self.vocabulary.parts(marked) if marked else [])
+        found = [self.parts[part, ()] if part else (self.literal, 0) for part in parts]
+        return self.keep(word, (b"".join(ids for ids, _ in found), sum(candidates for _, candidates in found), parts))
+
+    def of_text(self, text: str | None, key: int, dropout: float) -> bytes:
+        """Piece ids of a text; each candidate merge of each word in it is skipped or not on its own."""
+        if not text:
+            return b""
+        gaps = skip_gaps(key, dropout)
+        gap, out = next(gaps), []
+        for word in words_of(text):
+            ids, candidates, parts = self[word]
+            if gap >= candidates:
+                gap -= candidates
+                out.append(ids)
+                continue
+            for part in parts:
+                if part:
+                    ids, gap = self.parts.vary(part, gap, gaps)
+                    out.append(ids)
+                else:
+                    out.append(self.literal)
+        return b"".join(out)
 
 
 class Decoder:
@@ -250,44 +299,44 @@ def token_counts(docs: DataFrame, model_file: str, limit: int = 4096, id_col: st
     """
     name = _send(docs, model_file)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _memory(WordCounts, name)
         for batch in batches:
             tokens = pa.array((counts.of_text(text.as_py()) for text in batch.column(2)), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), tokens], ["id", "n_bytes", "n_tokens"])
 
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"), F.col(text_col).alias("text"))
-    counted = narrow.mapInArrow(count, "id long, n_bytes long, n_tokens long")
+    counted = narrow.mapInArrow(tally, "id long, n_bytes long, n_tokens long")
     return counted.select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
-def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 17, variants: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 17, id_col: str = "doc_id", text_col: str = "text", copy_col: str | None = None) -> DataFrame:
     """Piece ids of every text, with merges dropped at random but reproducibly.
 
-    Each document takes one of `variants` keys, by a hash of its id and `seed`; a candidate
-    merge is skipped when the keyed hash of word, position and piece falls under `dropout`.
-    So the same word is cut differently in different documents, and a rerun gives the same ids.
+    Each candidate merge is skipped with chance `dropout`, by a hash keyed with `seed`, the
+    document's id and, if `copy_col` is given, the number of its copy. So the same word is cut
+    anew at every place, and a rerun gives the same ids.
     Returns the id, `piece_ids`, `n_tokens` and `restored`: whether decoding gave the text back.
     A null or empty text has no pieces and counts as restored.
     """
     name = _send(docs, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _memory(Decoder, name)
+        decoder, pieces = _memory(Decoder, name), _memory(WordPieces, name)
         for batch in batches:
             for part in range(0, len(batch), 500):
                 rows = batch.slice(part, 500)
                 found, restored = [], []
-                for variant, text in zip(rows.column(1).to_pylist(), rows.column(2).to_pylist()):
-                    ids = np.frombuffer(_memory(WordPieces, name, seed * 1_000_003 + variant & 0xFFFFFFFF, dropout).of_text(text), np.int32)
+                for key, text in zip(rows.column(1).to_pylist(), rows.column(2).to_pylist()):
+                    ids = np.frombuffer(pieces.of_text(text, key & 0xFFFFFFFFFFFFFFFF, dropout), np.int32)
                     found.append(ids)
                     restored.append(decoder.text(ids.tolist()) == (text or ""))
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([rows.column(0), lists, pa.array(np.diff(ends).astype(np.int64)), pa.array(restored)], ["id", "piece_ids", "n_tokens", "restored"])
 
-    variant = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(variants)).cast("int")
-    narrow = docs.select(F.col(id_col).cast("long").alias("id"), variant.alias("variant"), F.col(text_col).alias("text"))
+    key = F.xxhash64(F.lit(seed), F.col(id_col), *([F.col(copy_col)] if copy_col else []))
+    narrow = docs.select(F.col(id_col).cast("long").alias("id"), key.alias("key"), F.col(text_col).alias("text"))
     return narrow.mapInArrow(run, "id long, piece_ids array<int>, n_tokens long, restored boolean").withColumnRenamed("id", id_col)
 
 
