@@ -29,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    """One document of each group whose members are at least 80 % alike: that with the smallest id."""
+    dropped = near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

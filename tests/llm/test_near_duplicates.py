@@ -8,8 +8,9 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from tradeflow.llm.graphs import components
-from tradeflow.llm.near_duplicates import near_duplicates
+from tradeflow.llm.near_duplicates import band_rows, near_duplicates
 
 
 def shingles(text):
@@ -55,6 +56,13 @@ def test_a_large_crowd_is_compared_in_blocks(documents):
     assert result(near_duplicates(documents(rows))) == expected(rows)
 
 
+def test_the_corpus_drops_documents_that_are_four_fifths_alike(spark, documents):
+    words = [f"w{k}" for k in range(110)]
+    docs = documents([(1, " ".join(words[:100])), (2, " ".join(words[10:110])), (3, " ".join(words[:50]))])  # 86 of 106 shingles are common to 1 and 2
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+    assert (band_rows(85), band_rows(80)) == (7, 6)
+
+
 def test_null_ids_extra_columns_and_empty_tables(documents):
     docs = documents([(None, "a b c d e f"), (3, "a b c d e f"), (2, "a b c d e f")]).withColumn("whole", F.lit(1)).withColumn("band", F.lit(2))
     assert result(near_duplicates(docs)) == {None: (2, None, True), 3: (2, 2, False), 2: (2, 2, True)}

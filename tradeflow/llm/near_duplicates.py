@@ -19,7 +19,8 @@ from tradeflow.llm.graphs import components
 from tradeflow.llm.hashing import BASE, mix, shingle_sets
 
 POSITIONS = 1 << 20
-BANDS, ROWS = 36, 7  # a pair of similarity 0.85 shares no band once in a million pairs
+WIDTH = 252  # coordinates of a signature
+MISSED = 1e-5  # share of pairs of the least similarity that may have no band in common
 BLOCK = 256  # documents compared at once
 COLUMNS = 4096  # shingles compared at once
 
@@ -30,36 +31,44 @@ def permutations() -> tuple[np.ndarray, np.ndarray]:
     random = np.random.Generator(np.random.PCG64(20_011))
     scatter = random.permutation(POSITIONS).astype(np.uint32)
     ranks = random.permutation(POSITIONS).astype(np.uint32)
-    width = BANDS * ROWS
-    return scatter, np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[: width - 1]]), width)
+    return scatter, np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[: WIDTH - 1]]), WIDTH)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+def band_rows(percent: int) -> int:
+    """Coordinates per band: as many as still find pairs that are `percent` % alike."""
+    return next((rows for rows in (7, 6, 4, 3, 2) if (1 - (percent / 100) ** rows) ** (WIDTH // rows) < MISSED), 1)
+
+
+def band_keys(shingles: np.ndarray, rows: int) -> np.ndarray:
     """One hash per band of the signature of a set of shingle hashes."""
     scatter, shifted = permutations()
     places = scatter[(shingles % np.uint64(POSITIONS)).astype(np.int64)]
-    signature = np.full(BANDS * ROWS, POSITIONS, np.uint32)
+    signature = np.full(WIDTH, POSITIONS, np.uint32)
     for k in range(0, len(places), 2048):
         np.minimum(signature, shifted[places[k : k + 2048]].min(axis=0), out=signature)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in signature.reshape(BANDS, ROWS).astype(np.uint64).T:
+    keys = np.arange(WIDTH // rows, dtype=np.uint64)
+    for column in signature.reshape(-1, rows).astype(np.uint64).T:
         keys = mix(keys * BASE + column)
     return keys.view(np.int64)
 
 
-def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each (id, text): the number of shingles, a hash of the whole set, and the band keys."""
-    for batch in batches:
-        for part in range(0, len(batch), 2000):
-            rows = batch.slice(part, 2000)
-            sizes, wholes, bands = [], [], []
-            for shingles in shingle_sets(rows.column(1)):
-                sizes.append(len(shingles))
-                one, two = mix(shingles + BASE), mix(shingles ^ BASE)
-                wholes.append(np.array([one.sum(), two.sum()], np.uint64).tobytes() if len(shingles) else None)
-                bands.append(band_keys(shingles).tolist() if len(shingles) else [])
-            arrays = [rows.column(0), pa.array(sizes, pa.int64()), pa.array(wholes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "n_shingles", "whole", "bands"])
+def fingerprints(height: int):
+    """For each (id, text): the number of shingles, a hash of the whole set, and the keys of bands of `height` coordinates."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in range(0, len(batch), 2000):
+                rows = batch.slice(part, 2000)
+                sizes, wholes, bands = [], [], []
+                for shingles in shingle_sets(rows.column(1)):
+                    sizes.append(len(shingles))
+                    one, two = mix(shingles + BASE), mix(shingles ^ BASE)
+                    wholes.append(np.array([one.sum(), two.sum()], np.uint64).tobytes() if len(shingles) else None)
+                    bands.append(band_keys(shingles, height).tolist() if len(shingles) else [])
+                arrays = [rows.column(0), pa.array(sizes, pa.int64()), pa.array(wholes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(arrays, ["id", "n_shingles", "whole", "bands"])
+
+    return run
 
 
 def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +136,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     document form crowds; within a crowd, blocks of documents are compared on their full sets.
     """
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    marks = narrow.mapInArrow(fingerprints, "id long, n_shingles long, whole binary, bands array<long>").checkpoint()
+    marks = narrow.mapInArrow(fingerprints(band_rows(percent)), "id long, n_shingles long, whole binary, bands array<long>").checkpoint()
 
     known = marks.where("whole is not null and id is not null")
     classes = known.groupBy("whole").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
