@@ -64,10 +64,13 @@ class PolynomialHash:
         return mix((self.sums[ends] - self.sums[starts]) * self._inverses[starts])
 
 
-def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word of a block, and for each text the number of words before it."""
+def word_ranges(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word of a block, and for each text the number of words before it.
+
+    `separator` tells for each of the 256 byte values whether it separates words.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SEPARATOR[data]
+    inside[1:-1] = ~separator[data]
     starts_here = inside[1:] & ~inside[:-1]
     ends_here = inside[:-1] & ~inside[1:]
     cuts = offsets[1:-1]

@@ -1,4 +1,4 @@
-"""The corpus jobs over the tables `documents`, `labels` and `embeddings` of a data folder."""
+"""The corpus jobs over the tables `documents`, `labels`, `embeddings` and `benchmark` of a data folder."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.llm.lexical import ranked_search
 from tradeflow.llm.licenses import scan_licenses
 from tradeflow.llm.mixing import mix_sources
 from tradeflow.llm.near_duplicates import near_duplicates
@@ -15,6 +16,7 @@ from tradeflow.llm.pieces import encode, token_counts
 from tradeflow.llm.pseudonyms import pseudonymise
 from tradeflow.llm.repetition import repetition_rules
 from tradeflow.llm.search import top_k
+from tradeflow.llm.sharding import shard_documents
 from tradeflow.llm.toxicity import learn_toxicity, score_toxicity
 from tradeflow.sources.tables import read_table
 
@@ -87,3 +89,14 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition measures and verdict of every document."""
     return repetition_rules(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, for eight shards of near-equal bytes."""
+    sharded = shard_documents(read_table(spark, data_dir, "documents"), shards=8)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
