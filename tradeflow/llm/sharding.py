@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 LINE = 50  # characters from which on a line links the documents that share it
 TURNS = 8  # of the propagation
 PIECES = 8  # per shard, into which equal texts are cut when they fill more than half a shard
+SHARE = 1 << 20  # units in which a hub's draw is counted
+HOME = 1000  # nodes that stay side by side when shards are filled up
 BANDS = (16.0, 1.0, 0.0)  # times the mean weight, heaviest first, in which unlinked texts fill the shards up
 
 
@@ -41,26 +43,29 @@ def shard_rooms(labels: DataFrame, even: float) -> DataFrame:
     return labels.groupBy(F.col("shard").alias("to")).agg(F.greatest(F.lit(0.0), even - F.sum("weight")).alias("room"))
 
 
-def wanted_moves(links: DataFrame, labels: DataFrame, turn: int, even: float) -> DataFrame:
+def wanted_moves(links: DataFrame, labels: DataFrame, turn: int, shards: int, even: float) -> DataFrame:
     """Nodes that more of their neighbours' shares draw to another shard, with a rank: most gain per byte first.
 
     A hub draws by the share of its other nodes that a shard holds. Every second turn, only shards
     with room for the node draw it, so that nodes whose first choice is full gather elsewhere. Half of
     the nodes, drawn anew each turn, stay where they are, so that neighbours don't pass each other.
+    Shares are whole numbers and ties go to the same shard for all nodes, so reruns agree.
     """
     here = links.join(labels, "node")
     held = here.groupBy("hub", "shard").agg(F.count("*").alias("held")).withColumnRenamed("shard", "to")
     others = F.col("held") - (F.col("to") == F.col("shard")).cast("long")
-    pulls = here.join(held, "hub").groupBy("node", "weight", "shard", "to").agg(F.sum(others / (F.col("nodes") - 1)).alias("pull"))
+    share = F.floor(others * SHARE / (F.col("nodes") - 1))
+    pulls = here.join(held, "hub").groupBy("node", "weight", "shard", "to").agg(F.sum(share).alias("pull"))
     if turn % 2:
         open_to = (F.col("to") == F.col("shard")) | (F.coalesce("room", F.lit(even)) >= F.col("weight"))
         pulls = pulls.join(shard_rooms(labels, even), "to", "left").where(open_to)
-    best = pulls.groupBy("node", "weight", "shard").agg(
-        F.max_by("to", "pull").alias("to"), F.max("pull").alias("most"), F.max(F.when(F.col("to") == F.col("shard"), F.col("pull"))).alias("now"))
-    gain = F.col("most") - F.coalesce("now", F.lit(0.0))
+    most = F.max(F.col("pull") * shards + F.pmod(F.col("to") + turn, F.lit(shards))).alias("most")
+    best = pulls.groupBy("node", "weight", "shard").agg(most, F.max(F.when(F.col("to") == F.col("shard"), F.col("pull"))).alias("now"))
+    best = best.withColumn("to", F.pmod(F.col("most") - turn, F.lit(shards)).cast("int"))
+    gain = F.floor(F.col("most") / shards) - F.coalesce("now", F.lit(0))
     drawn = F.xxhash64("node", F.lit(turn))
     rank = F.floor(4 * F.log2(gain / F.col("weight"))) * 64 + F.pmod(F.shiftright(drawn, 8), F.lit(64))
-    return best.where((F.col("to") != F.col("shard")) & (gain > 1e-9) & (F.pmod(drawn, F.lit(2)) == 0)).select("node", "weight", "shard", "to", rank.alias("rank"))
+    return best.where((F.col("to") != F.col("shard")) & (gain > 0) & (F.pmod(drawn, F.lit(2)) == 0)).select("node", "weight", "shard", "to", rank.alias("rank"))
 
 
 def allowed_moves(moves: DataFrame, labels: DataFrame, even: float) -> DataFrame:
@@ -82,11 +87,16 @@ def allowed_moves(moves: DataFrame, labels: DataFrame, even: float) -> DataFrame
 
 
 def propagate(links: DataFrame, nodes: DataFrame, shards: int, even: float) -> DataFrame:
-    """Shard of every linked node. Nodes start spread by hash and move towards their neighbours turn by turn."""
-    linked = links.groupBy("node").agg(F.min("hub").alias("home")).join(nodes, "node")
+    """Shard of every linked node. Nodes start spread by hash and move towards their neighbours turn by turn.
+
+    `home` names the rarest hub of a node, or a part of about HOME of its nodes.
+    """
+    rarity = F.col("nodes") + F.pmod("hub", F.lit(1 << 20)) / (1 << 20)
+    home = F.xxhash64("hub", F.pmod(F.xxhash64("node"), F.ceil(F.col("nodes") / HOME)))
+    linked = links.groupBy("node").agg(F.min_by(home, rarity).alias("home")).join(nodes, "node")
     labels = linked.select("node", "weight", "home", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")).checkpoint()
     for turn in range(TURNS):
-        moves = wanted_moves(links, labels.drop("home"), turn, even).checkpoint()
+        moves = wanted_moves(links, labels.drop("home"), turn, shards, even).checkpoint()
         if moves.isEmpty():
             continue
         allowed = allowed_moves(moves, labels, even)
