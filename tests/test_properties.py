@@ -23,8 +23,7 @@ def test_vwap_lies_between_lowest_and_highest_price(spark, small_dir):
         F.min("price").cast("double").alias("lo"), F.max("price").cast("double").alias("hi"))
     joined = bars.join(bounds, ["window_start", "symbol"])
     assert joined.count() == bars.count()
-    outside = joined.where(F.col("vwap").isNotNull() & ((F.col("vwap") < F.col("lo") * (1 - 1e-12))
-                                                        | (F.col("vwap") > F.col("hi") * (1 + 1e-12))))
+    outside = joined.where("vwap < lo or vwap > hi")
     assert outside.count() == 0
 
 

@@ -87,6 +87,13 @@ def vwap_ratio(sum_notional: str | Column, sum_qty: str | Column) -> Column:
     return F.try_divide(col(sum_notional).cast("double"), col(sum_qty).cast("double"))
 
 
+def vwap_between(sum_notional: str | Column, sum_qty: str | Column, lowest: str | Column, highest: str | Column) -> Column:
+    """``vwap_ratio`` held between the lowest and highest price, which rounding can miss by a last digit."""
+    ratio = vwap_ratio(sum_notional, sum_qty)
+    within = F.least(F.greatest(ratio, col(lowest).cast("double")), col(highest).cast("double"))
+    return F.when(ratio.isNotNull(), within)
+
+
 def interval_ms(interval: str | int) -> int:
     """Length of an interval such as ``"10 seconds"`` or ``"1 hour"`` in milliseconds.
 

@@ -12,28 +12,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.functions.amounts import interval_text, utc_date_of_timestamp, vwap_ratio
+from tradeflow.functions.amounts import interval_text, utc_date_of_timestamp, vwap_between, vwap_ratio
 
 
 def vwap_sums(trades: DataFrame, keys: list[str | Column], count_name: str = "trades") -> DataFrame:
     """Trade count, exact notional and quantity sums and the VWAP per group.
 
-    ``trades`` needs decimal ``price`` and ``qty``. Rows where either is NULL
-    add nothing to either sum (but still count as trades).
+    ``trades`` needs decimal ``price`` and ``qty``, quantities not below 0. Rows where
+    either is NULL add nothing to either sum (but still count as trades). The VWAP
+    lies between the group's lowest and highest price.
     """
     amount_ok = F.col("price").isNotNull() & F.col("qty").isNotNull()
     grouped = trades.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_name),
         F.sum(F.when(amount_ok, F.col("price") * F.col("qty"))).alias("_sum_notional"),
         F.sum(F.when(amount_ok, F.col("qty"))).alias("_sum_qty"),
+        F.min(F.when(amount_ok, F.col("price"))).alias("_lowest"),
+        F.max(F.when(amount_ok, F.col("price"))).alias("_highest"),
     )
-    key_names = [c for c in grouped.columns if c not in (count_name, "_sum_notional", "_sum_qty")]
+    key_names = grouped.columns[: -5]
     return grouped.select(
         *key_names,
         count_name,
         F.col("_sum_notional").cast("double").alias("sum_notional"),
         F.col("_sum_qty").cast("double").alias("sum_qty"),
-        vwap_ratio("_sum_notional", "_sum_qty").alias("vwap"),
+        vwap_between("_sum_notional", "_sum_qty", "_lowest", "_highest").alias("vwap"),
     )
 
 

@@ -430,13 +430,19 @@ def preview_batches(df: DataFrame, path: str, checkpoint: str, stage: str, rows:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        head = batch.limit(rows)
-        if console:
-            print(f"{stage}, batch {batch_id}")
-            head.show(rows, truncate=False)
-        text = F.to_json(F.struct(*[F.col(c) for c in batch.columns]))
-        head.select(F.lit(stage).alias("stage"), F.lit(batch_id).alias("preview_batch"), text.alias("record")) \
-            .write.mode("overwrite").parquet(f"{path}/stage={stage}/{sinks.BATCH_COLUMN}={batch_id}")
+        batch = batch.persist()
+        try:
+            # A limit stops before the last partition, but stateful stages must run in all of them to keep their state.
+            batch.count()
+            head = batch.limit(rows)
+            if console:
+                print(f"{stage}, batch {batch_id}")
+                head.show(rows, truncate=False)
+            text = F.to_json(F.struct(*[F.col(c) for c in batch.columns]))
+            head.select(F.lit(stage).alias("stage"), F.lit(batch_id).alias("preview_batch"), text.alias("record")) \
+                .write.mode("overwrite").parquet(f"{path}/stage={stage}/{sinks.BATCH_COLUMN}={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = df.writeStream.queryName(f"preview_{stage}").outputMode(output_mode) \
         .option("checkpointLocation", checkpoint).foreachBatch(write)
