@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.amounts import interval_text, utc_date_of_ms
@@ -11,6 +11,8 @@ from tradeflow.functions.amounts import interval_text, utc_date_of_ms
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
+# Size of stored price sketches, whose rank error stays well below 1% however many are merged.
+SKETCH_SIZE = 2_000
 
 
 def approx_distinct_orders(ticks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -55,3 +57,26 @@ def ingest_latency_quantiles(ticks: DataFrame, accuracy: int = QUANTILE_ACCURACY
     grouped = first.groupBy("symbol").agg(F.count(F.lit(1)).alias("trades"), q.alias("_q"))
     return grouped.select("symbol", "trades",
                           F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms"))
+
+
+def hourly_price_sketches(trades: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """One KLL sketch of the trade prices per symbol and UTC hour, with the exact trade count, to be stored.
+
+    Sketches of later trades of an hour can be stored beside earlier ones; all are merged when read.
+    """
+    hour = F.window("trade_time", interval_text("1 hour"))["start"].alias("hour_start")
+    sketch = F.kll_sketch_agg_double(F.col("price").cast("double"), size)
+    return trades.groupBy("symbol", hour).agg(F.count(F.lit(1)).alias("trades"), sketch.alias("prices"))
+
+
+def price_quantiles(sketches: DataFrame, start: Column | None = None, end: Column | None = None, size: int = SKETCH_SIZE) -> DataFrame:
+    """Price quantiles per symbol over the hours from ``start`` up to ``end``, from stored sketches alone.
+
+    Each value is the price of a trade. Without ``start`` or ``end`` the period is open on that side.
+    """
+    for bound, inside in ((start, F.col("hour_start") >= start), (end, F.col("hour_start") < end)):
+        if bound is not None:
+            sketches = sketches.where(inside)
+    merged = sketches.groupBy("symbol").agg(F.sum("trades").alias("trades"), F.kll_merge_agg_double("prices", size).alias("prices"))
+    quantile = lambda rank: F.kll_sketch_get_quantile_double("prices", F.lit(rank))
+    return merged.select("symbol", "trades", *[quantile(rank / 100).alias(f"p{rank:02}") for rank in (5, 25, 50, 75, 95)])

@@ -9,10 +9,10 @@ task, not one hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.functions.amounts import interval_text, utc_date_of_timestamp, vwap_between, vwap_ratio
+from tradeflow.functions.amounts import interval_ms, interval_text, utc_date_of_timestamp, vwap_between, vwap_ratio
 
 
 def vwap_sums(trades: DataFrame, keys: list[str | Column], count_name: str = "trades") -> DataFrame:
@@ -147,3 +147,43 @@ def ohlcv_bars(trades: DataFrame, interval: str | int = "1 minute") -> DataFrame
         *[F.col(c).cast("double").alias(c) for c in ("open", "high", "low", "close")],
         "trades", F.col("_q").cast("double").alias("volume"), vwap_ratio("_n", "_q").alias("vwap"),
     )
+
+
+def vwap_revisions(trades: DataFrame, interval: str | int = "10 seconds", delay: str | int = "5 seconds") -> DataFrame:
+    """Interval VWAPs that late trades touched: those with a trade that first arrived more than ``delay`` after the window's end.
+
+    ``first_vwap`` is the VWAP of the trades in time and ``final_vwap`` that of all, both from one aggregation.
+    """
+    window = F.window("trade_time", interval_text(interval))
+    deadline = F.unix_micros("window.end") + interval_ms(delay) * 1000
+    late = F.unix_micros("ingest_time") > deadline
+    placed = trades.withColumn("window", window).withColumn("late", F.coalesce(late, F.lit(False)))
+
+    def sums(name: str, of) -> list[Column]:
+        price, qty = F.when(of, F.col("price")), F.when(of, F.col("qty"))
+        return [F.sum(price * qty).alias(f"{name}_notional"), F.sum(qty).alias(f"{name}_qty"), F.min(price).alias(f"{name}_low"), F.max(price).alias(f"{name}_high")]
+
+    grouped = placed.groupBy("window", "symbol").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum(F.col("late").cast("bigint")).alias("late_trades"), *sums("first", ~F.col("late")), *sums("final", F.lit(True)))
+    ratio = lambda name: vwap_between(*[f"{name}_{part}" for part in ("notional", "qty", "low", "high")]).alias(f"{name}_vwap")
+    found = _flatten_window(grouped.where("late_trades > 0"), ["symbol"]).select(
+        "window_start", "window_end", "symbol", "trades", "late_trades", ratio("first"), ratio("final"))
+    return found.withColumn("ratio", F.try_divide("final_vwap", "first_vwap"))
+
+
+def market_correlation(windows: DataFrame, interval: str | int, least: int = 3) -> DataFrame:
+    """Correlation of VWAP changes between every two symbols with at least ``least`` common windows.
+
+    ``windows`` are interval VWAPs. A change is the logarithm of the ratio to the window directly
+    before. Work grows with windows and pairs of symbols, not with trades.
+    """
+    known = windows.where("vwap > 0 and symbol is not null").select("window_start", "symbol", "vwap")
+    along = Window.partitionBy("symbol").orderBy("window_start")
+    directly = F.unix_millis("window_start") - F.unix_millis(F.lag("window_start").over(along)) == interval_ms(interval)
+    moves = known.withColumn("move", F.when(directly, F.log(F.col("vwap") / F.lag("vwap").over(along)))).where(F.col("move").isNotNull())
+    side = lambda name: moves.select("window_start", F.col("symbol").alias(f"symbol_{name}"), F.col("move").alias(name))
+    pairs = side("a").join(side("b"), "window_start").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count(F.lit(1)).alias("common_returns"), F.corr("a", "b").alias("r"), *[(F.max(c) - F.min(c)).alias(f"spread_{c}") for c in "ab"])
+    moving = F.least("spread_a", "spread_b") > 1e-12
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.round("r", 9)))
+    return pairs.where(F.col("common_returns") >= least).select("symbol_a", "symbol_b", "common_returns", F.when(moving, bounded).alias("correlation"))

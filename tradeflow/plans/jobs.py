@@ -54,6 +54,14 @@ JOBS = {
     "arbitrage_triangles": market.arbitrage_triangles,
     "indirect_market_makers": market.indirect_market_makers,
     "published_vwap_audit": market.published_vwap_audit,
+    "accounts_in_two_markets": market.accounts_in_two_markets,
+    "account_realised_profit": market.account_realised_profit,
+    "dominant_accounts": market.dominant_accounts,
+    "price_reversals": market.price_reversals,
+    "volume_subtotals": market.volume_subtotals,
+    "vwap_revisions": market.vwap_revisions,
+    "market_correlation": market.market_correlation,
+    "period_price_quantiles": market.period_price_quantiles,
     "trade_sql_view": landed.trade_sql_view,
     "cross_rate_forecast": landed.cross_rate_forecast,
     "ohlcv_bars": landed.ohlcv_bars,

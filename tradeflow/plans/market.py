@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradeflow.operators import accounts, history, orders, quantiles, routes, ticks, usdq, vwap
+from tradeflow.operators import accounts, history, orders, patterns, quantiles, routes, ticks, usdq, vwap
 from tradeflow.sources.tables import ORDER_ACCOUNTS, SYMBOLS, TRADE_TICKS, VWAP_FEED, read_table
+from tradeflow.streaming.checkpoints import query_dir
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +80,44 @@ def indirect_market_makers(spark: SparkSession, data_dir: str, interval: str = "
 
 def published_vwap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.published_vwap_audit(read_table(spark, data_dir, VWAP_FEED), _counted(spark, data_dir))
+
+
+def accounts_in_two_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.accounts_in_two_markets(order_fill_summary(spark, data_dir), read_table(spark, data_dir, ORDER_ACCOUNTS))
+
+
+def account_realised_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_realised_profit(_counted(spark, data_dir), read_table(spark, data_dir, ORDER_ACCOUNTS))
+
+
+def dominant_accounts(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    return accounts.dominant_accounts(_counted(spark, data_dir), read_table(spark, data_dir, ORDER_ACCOUNTS), share)
+
+
+def price_reversals(spark: SparkSession, data_dir: str, min_rises: int = 3) -> DataFrame:
+    return patterns.price_reversals(_counted(spark, data_dir), min_rises)
+
+
+def volume_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usdq.volume_subtotals(_counted(spark, data_dir), _symbols(spark, data_dir))
+
+
+def vwap_revisions(spark: SparkSession, data_dir: str, interval: str = "10 seconds", delay: str = "5 seconds") -> DataFrame:
+    return vwap.vwap_revisions(_counted(spark, data_dir), interval, delay)
+
+
+def market_correlation(spark: SparkSession, data_dir: str, interval: str = "1 hour") -> DataFrame:
+    return vwap.market_correlation(vwap.interval_vwap(_counted(spark, data_dir), interval), interval)
+
+
+def period_price_quantiles(spark: SparkSession, data_dir: str, period_start: str | None = None, period_end: str | None = None,
+                           summaries: str | None = None) -> DataFrame:
+    """Price quantiles of a period of whole hours, from hourly sketches stored at ``summaries``.
+
+    Without that path, the sketches are first written below the session's checkpoint folder.
+    """
+    if summaries is None:
+        summaries = query_dir(spark, "price_summaries", uuid.uuid4().hex)
+        quantiles.hourly_price_sketches(_counted(spark, data_dir)).write.parquet(summaries)
+    bounds = [None if t is None else F.lit(t).cast("timestamp") for t in (period_start, period_end)]
+    return quantiles.price_quantiles(spark.read.parquet(summaries), *bounds)
