@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tradeflow.plans import landed, market, wire
+from tradeflow.plans import catalog, landed, market, wire
 
 JOBS = {
     "typed_ticks": landed.typed_ticks,
@@ -65,5 +65,6 @@ JOBS = {
     "trade_sql_view": landed.trade_sql_view,
     "cross_rate_forecast": landed.cross_rate_forecast,
     "ohlcv_bars": landed.ohlcv_bars,
+    "trade_catalog": catalog.trade_catalog,
     "decode_results": wire.decode_results,
 }
