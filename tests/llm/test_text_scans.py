@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
 from tradeflow.llm.licenses import LICENSES, _fields, scan_licenses
-from tradeflow.llm.pseudonyms import check_digit, hide, pseudonymise
+from tradeflow.llm.pseudonyms import check_digit, hide, permute, pseudonymise
 from tradeflow.llm.toxicity import learn_toxicity, score_toxicity
 
 CALM = "the river runs past old houses and people walk along it every morning with their dogs".split()
@@ -149,3 +150,52 @@ def test_card_numbers_beside_other_numbers_are_hidden():
     assert counts == {"ssn": 1, "card": 1, "date": 1}
     assert hide("078-05-1120 12345", b"key")[1] == {"ssn": 1}
     assert hide("4000 1234 5678 9999", b"key") == ("4000 1234 5678 9999", {})
+
+
+def test_license_texts_and_short_names(documents):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": "mit",
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "the tool is GPLv3": "gpl", "GPL-3.0-only": "gpl", "an MIT-licensed tool": "mit", "LGPL v2.1+": "lgpl", "under Apache 2.0": "apache",
+        "a permit granted by a person who may use the gplfoo and summit-licensed": "",
+    }
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
+def test_many_license_mentions(documents):
+    """Places are right and take time in proportion: comparing all matches would take hours."""
+    text = "See the MIT License or the GNU Lesser General Public License. " * 50_000
+    found = scan_licenses(documents([(1, text), (2, text), (3, "none")])).where("doc_id = 2").first()
+    spans = [(d.label, text[d.start : d.end]) for d in found.detections]
+    assert found.n_base == 100_000 and found.labels == "gpl,lgpl,mit"
+    assert spans == [("mit", "the MIT License"), ("lgpl", "the GNU Lesser General Public License")] * 50_000
+
+
+def test_pseudonyms_take_time_in_proportion():
+    draw = random.Random(12)
+    word = "".join(draw.choice("abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789+") for _ in range(1_000_000))  # as in base64
+    started = time.monotonic()
+    assert hide(word + " ann@example.org", b"key")[1]["email"] == 1
+    hidden, counts = hide(f'token = "{word[:200_000]}"', b"key")
+    assert counts == {"secret": 1} and len(hidden) == 200_010 and word[5_000:5_100] not in hidden
+    assert time.monotonic() - started < 30
+
+
+def test_tables_of_numbers_stay():
+    draw = random.Random(13)
+    for separator in (" ", "-", " \n"):
+        numbers = [str(draw.randrange(1000, 10_000)) for _ in range(20_000)]
+        table = separator.join(numbers)
+        assert sum(hide(table, b"key")[1].values()) < 20
+    # Void numbers for trials, some beside other numbers.
+    for text in ("call 020 7946 0123 or 020 7946 0456", "555-010-4477, 555-010-4478", "+44 20 7946 0123 12", "(020) 7946 0123", "write to 020 7946 0123."):
+        assert hide(text, b"key")[1] == {"phone": 2 if " or " in text or "," in text else 1}, text
+
+
+def test_permutation_is_reversible():
+    for size in (1, 2, 10, 97, 1000):
+        assert sorted(permute(value, size, b"key", "test") for value in range(size)) == list(range(size))
+    even = [value for value in range(500) if value % 2 == 0]
+    assert sorted(permute(value, 500, b"key", "test", lambda x: x % 2 == 0) for value in even) == even

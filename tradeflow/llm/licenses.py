@@ -1,7 +1,8 @@
 """License detection by ordered signature rules, in DataFrame operations only.
 
 Every license below gives four rules: its SPDX tag, its address, a grant ("licensed under
-...") and a bare mention, in falling priority. A rule's regular expression runs only on texts
+...") and a bare mention, in falling priority; more rules know the wording of common license
+texts and short names such as GPLv3. A rule's regular expression runs only on texts
 that hold its keyword. Where detections overlap, one that lies inside another of at least its
 priority is dropped: "general public license" inside "lesser general public license" is no GPL.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # label | keyword | name | SPDX identifiers | address
@@ -69,6 +70,36 @@ mulan|mulan|(?:the )?mulan (?:permissive software|public) licen[cs]e|mulanpsl-[1
 openrail|rail|(?:the )?(?:bigscience |creativeml )?open ?rail(?:-m|\\+\\+-m)? licen[cs]e|openrail[a-z+-]*|bigscience\\.huggingface\\.co/blog/[a-z-]*rail
 """.strip()
 
+# label | keyword | sentence of the license's own text
+WORDINGS = """
+mit|hereby granted|permission is hereby granted, free of charge, to any person obtaining a copy of this software
+boost|hereby granted|permission is hereby granted, free of charge, to any person or organi[sz]ation obtaining a copy of the software
+isc|hereby granted|permission to use, copy, modify,? (?:and/or|and) distribute this software for any purpose with or without fee is hereby granted
+bsd|redistribution and use|redistribution and use in source and binary forms, with or without modification, are permitted
+gpl|free software|(?:is free software[:;,]? you can redistribute it and/or modify it under the terms of the gnu general public license|everyone is permitted to copy and distribute verbatim copies of this license document)
+lgpl|free software|is free software[:;,]? you can redistribute it and/or modify it under the terms of the gnu (?:lesser|library) general public license
+agpl|free software|is free software[:;,]? you can redistribute it and/or modify it under the terms of the gnu affero general public license
+zlib|warranty|this software is provided 'as-is', without any express or implied warranty
+unlicense|unencumbered|this is free and unencumbered software released into the public domain
+apache|apache|you may not use this file except in compliance with the license. you may obtain a copy of the license at https?://www.apache.org
+mpl|mozilla|this source code form is subject to the terms of the mozilla public license
+""".strip()
+
+# label | keyword | short names that need no other word
+SHORT_NAMES = r"""
+gpl|gpl|(?:gnu )?gpl(?:[ -]?v(?:ersion )?\.? ?[123](?:\.0)?\+?|-[123]\.0(?:-only|-or-later|\+)?|-?[123])
+lgpl|lgpl|(?:gnu )?lgpl(?:[ -]?v(?:ersion )?\.? ?[23](?:\.[01])?\+?|-[23]\.[01](?:-only|-or-later|\+)?|-?[23])
+agpl|agpl|(?:gnu )?agpl(?:[ -]?v(?:ersion )?\.? ?[13](?:\.0)?\+?|-[13]\.0(?:-only|-or-later|\+)?|-?3)
+mpl|mpl|mpl[ -]?(?:v(?:ersion )?)?[12]\.[01]
+apache|apache|apache[ -]?(?:v(?:ersion )?)?2\.0
+bsd-3-clause|bsd|(?:bsd[ -]3[ -]clause|3[ -]clause bsd)
+bsd-2-clause|bsd|(?:bsd[ -]2[ -]clause|2[ -]clause bsd)
+mit|mit|mit[ -]licen[cs]ed
+apache|apache|apache[ -]licen[cs]ed
+bsd|bsd|bsd[ -]licen[cs]ed
+gpl|gpl|gpl(?:'d|[ -]licen[cs]ed)
+""".strip()
+
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 VERSION = r"(?:[_-](?:public[_-])?licen[cs]e)?(?:[_-]?v?[0-9]+(?:[._-][0-9]+)*(?:-standalone)?)?"  # may end an address
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -86,6 +117,13 @@ def signature_rules() -> list[tuple[str, str, str, int]]:
             (label, keyword, rf"(?:licensed|released|distributed|available|published|provided)\s+(?:under|by)\s+(?:the\s+terms\s+of\s+)?{name}(?![\w-])", 80),
             (label, keyword, rf"(?<![\w-]){name}(?![\w-])", 60),
         ]
+    for line in WORDINGS.splitlines():
+        label, keyword, sentence = _fields(line)
+        # Lines of a license text may be broken anywhere and begin with a comment sign.
+        rules.append((label, keyword, sentence.replace(" ", r"[\s*#/]+"), 95))
+    for line in SHORT_NAMES.splitlines():
+        label, keyword, name = _fields(line)
+        rules.append((label, keyword, rf"(?<![\w-]){name}(?![\w-])", 60))
     return sorted(rules, key=lambda rule: -rule[3])
 
 
@@ -97,6 +135,8 @@ def hint() -> str:
         if "licen[cs]e" not in name:
             names.add(re.sub(r"\(\?:[^()]*\)\?", "", name))
         hosts.add(_host(address))
+    names |= {_fields(line)[1].replace(" ", r"[\s*#/]+") for line in [*WORDINGS.splitlines(), *SHORT_NAMES.splitlines()]} - {"apache", "mozilla", "mit"}
+    names |= {r"apache[ -]?v?(?:ersion )?2"}
     ends = {host.rpartition(".")[2] for host in hosts}
     # Hosts are looked up backwards from their last dot, as few characters are dots.
     return rf"(?i){'|'.join(sorted(names))}|\.(?:{'|'.join(sorted(ends))})(?<={'|'.join(re.escape(host) for host in sorted(hosts))})"
@@ -117,36 +157,60 @@ def _fields(line: str) -> list[str]:
     return [*fields, line[start:]]
 
 
-def _spans(text: Column, rule: Column) -> Column:
-    """Where a rule matches: array of (label, priority, start, end)."""
-    matches = F.regexp_extract_all(text, rule["pattern"], F.lit(0))
-    between = F.split(text, rule["pattern"], -1)
-    total = lambda parts: F.aggregate(parts, F.lit(0), lambda sum_, part: sum_ + F.length(part))
+def _matches(text: Column, rule: Column) -> Column:
+    """Matches of a rule in their order: array of (rule, label, priority, place, gap to the match before, length)."""
+    # Arrays are zipped, not looked up inside the function, which would compute them anew for every match.
+    sizes = F.zip_with(
+        F.regexp_extract_all(text, rule["pattern"], F.lit(0)), F.split(text, rule["pattern"], -1),
+        lambda match, before: F.struct(F.length(before).alias("gap"), F.length(match).alias("length")))
+    return F.transform(sizes, lambda size, k: F.struct(
+        rule["number"].alias("rule"), rule["label"].alias("label"), rule["priority"].alias("priority"), k.alias("place"), size["gap"].alias("gap"), size["length"].alias("length")))
+
 
-    def span(k: Column) -> Column:
-        start = total(F.slice(between, 1, k)) + total(F.slice(matches, 1, k - 1))
-        return F.struct(rule["label"].alias("label"), rule["priority"].alias("priority"), start.alias("start"), (start + F.length(F.get(matches, k - 1))).alias("end"))
+def detect(texts: DataFrame) -> DataFrame:
+    """What the rules find in each distinct text, from rows (key, text) with A-Z in lower case: (key, detections).
 
-    return F.when(F.size(matches) > 0, F.transform(F.sequence(F.lit(1), F.size(matches)), span)).otherwise(F.array().cast("array<struct<label:string,priority:int,start:int,end:int>>"))
+    Matches become rows: running sums give their places, and running maxima of their ends tell which
+    lie inside others, so the work grows with the number of matches and not with its square.
+    """
+    rules = signature_rules()
+    names = ("number", "label", "keyword", "pattern", "priority")
+    table = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(names, (number, *rule)))) for number, rule in enumerate(rules)))
+    gated = F.filter(table, lambda rule: F.contains(F.col("text"), rule["keyword"]))
+    matches = F.flatten(F.transform(gated, lambda rule: _matches(F.col("text"), rule)))
+    rows = texts.withColumn("row", F.monotonically_increasing_id()).select("row", "key", F.inline(matches)).where("length is not null")
+    up_to = Window.partitionBy("row", "rule").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.col("length")).over(up_to).cast("int")
+    placed = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
+    in_text = Window.partitionBy("row").orderBy("start")
+    earlier, so_far = in_text.rangeBetween(Window.unboundedPreceding, -1), in_text.rangeBetween(Window.unboundedPreceding, 0)
+    inside = F.lit(False)
+    for priority in sorted({rule[3] for rule in rules}):
+        strong = F.when(F.col("priority") >= priority, F.col("end"))
+        held = F.coalesce(F.max(strong).over(earlier) >= F.col("end"), F.lit(False)) | (F.max(strong).over(so_far) > F.col("end"))
+        inside = inside | ((F.col("priority") == priority) & held)
+    kept = placed.withColumn("inside", inside).where("not inside")
+    found = kept.groupBy("row", "key").agg(F.array_sort(F.collect_list(F.struct("start", "end", "label", "priority"))).alias("detections"))
+    return found.groupBy("key").agg(F.first("detections").alias("detections"))
 
 
 def _phrase_places(words: Column) -> Column:
     """Places of the base phrases in a word array: array of (label, start)."""
-    ends = F.filter(F.transform(words, lambda word, k: F.when(word == "license", k)), lambda k: k.isNotNull())
-    before = lambda k, n: F.when(k >= n, F.get(words, k - n))
+    longest = max(len(phrase.split()) for phrase in BASE)
+    none = F.lit(None).cast("string")
+    # Each word beside those before it.
+    runs = F.arrays_zip(*[F.concat(F.array(*[none] * n), words).alias(f"back{n}") if n else words.alias("back0") for n in range(longest)])
 
-    def place(k: Column) -> Column:
-        found = lambda label, n: F.struct(F.lit(label).alias("label"), (k - n).cast("long").alias("start"))
-        choice = None
+    def place(run: Column, k: Column) -> Column:
+        choice = F.when(F.lit(False), F.lit(None))
         for phrase, label in BASE.items():
-            first = phrase.split()[:-1]
             match = F.lit(True)
-            for n, word in enumerate(reversed(first), 1):
-                match = match & (before(k, n) == word)
-            choice = F.when(match, found(label, len(first))) if choice is None else choice.when(match, found(label, len(first)))
+            for n, word in enumerate(reversed(phrase.split())):
+                match = match & (run[f"back{n}"] == word)
+            choice = choice.when(match, F.struct(F.lit(label).alias("label"), (k - len(phrase.split()) + 1).cast("long").alias("start")))
         return choice
 
-    return F.filter(F.transform(ends, place), lambda p: p.isNotNull())
+    return F.filter(F.transform(runs, place), lambda found: found.isNotNull())
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,16 +222,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     `detections` (label, priority and span of what the rules found) and `score`: the highest
     priority found, from 0 to 1. Letters A-Z count as lower case. A null text is empty.
     """
-    rules = signature_rules()
-    table = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(("label", "keyword", "pattern", "priority"), rule))) for rule in rules))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    hinted = text.rlike(hint())
-    rows = docs.select(F.col(id_col).alias("id"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), F.when(hinted, F.translate(text, CAPITALS, SMALL)).alias("text"))
-    rows = rows.withColumn("places", F.when(F.col("text").contains("license"), _phrase_places(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))))
-    gated = F.filter(table, lambda rule: F.contains(F.col("text"), rule["keyword"]))
-    rows = rows.withColumn("found", F.when(F.col("text").isNotNull(), F.flatten(F.transform(gated, lambda rule: _spans(F.col("text"), rule)))))
-    inside = lambda a, b: (b["start"] <= a["start"]) & (a["end"] <= b["end"]) & (b["end"] - b["start"] > a["end"] - a["start"]) & (b["priority"] >= a["priority"])
-    rows = rows.withColumn("detections", F.filter("found", lambda a: ~F.exists("found", lambda b: inside(a, b))))
+    small = F.translate(text, CAPITALS, SMALL)
+    key = F.struct(F.xxhash64(text).alias("hash"), F.crc32(text.cast("binary")).alias("crc")).alias("key")
+    rows = docs.select(F.col(id_col).alias("id"), key, F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), F.when(small.contains("license"), small).alias("text"))
+    rows = rows.withColumn("places", F.when(F.col("text").isNotNull(), _phrase_places(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))))).drop("text")
+    rows = rows.join(detect(docs.where(text.rlike(hint())).select(key, small.alias("text"))), "key", "left")
     labels = lambda name: F.coalesce(F.transform(name, lambda x: x["label"]), F.array().cast("array<string>"))
     joined = lambda values: F.array_join(F.array_sort(F.array_distinct(values)), ",")
     strongest = F.greatest(F.when(F.size("places") > 0, 60), F.array_max(F.transform("detections", lambda x: x["priority"])))

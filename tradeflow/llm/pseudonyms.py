@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+LONGEST = 64  # characters that are permuted together; a hash must cover half of them
 FIRST_DAY = date(1900, 1, 1)
 DAYS = (date(2100, 1, 1) - FIRST_DAY).days
 
 # Kinds of personal data in order of precedence, with the shape each has in a text.
 SHAPES = {
-    "email": r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9][A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # Mailbox and labels have the lengths that the standards allow, so no long word is read again and again.
+    "email": r"[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9][A-Za-z0-9-]{0,62}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,63}",
     "secret": r"(?i:token|secret|password|passwd|api[_-]?key)\s*[=:]\s*[\"'][^\s\"']{6,}[\"']|\bAKIA[0-9A-Z]{16}\b|\b[0-9a-fA-F]{32,64}\b",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "date": r"\b(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9][./][01][0-9][./](?:19|20)[0-9]{2})\b",
@@ -36,6 +38,12 @@ SHAPES = {
 FINDER = re.compile("|".join(f"(?P<{kind}>{shape})" for kind, shape in SHAPES.items()))
 AFTER_CARD = re.compile("|".join(f"(?P<{kind}>{SHAPES[kind]})" for kind in ("ssn", "phone")))
 PRINTED = re.compile(r"[0-9]{4}(?:[ -][0-9]{4}){2}(?:[ -][0-9]{1,4}){1,2}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}")  # groups of a card number
+USUAL_PHONE = re.compile(r"\+.*|.*\(.*|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}")
+PHONE_CUE = re.compile(r"(?i:\b(?:tel|telephone|phone|call|fax|mobile|cell|ring)\b)[^0-9\n]{0,20}$")
+SEPARATED = re.compile(r"[ \t\n,;|-]+[0-9]")
+ISSUERS = re.compile(r"4|5[1-5]|2[2-7]|3[0-9]|6")  # first digits of payment cards
+NUMBER = re.compile(r"[0-9]+|.", re.S)
+BESIDE = 40  # characters looked at on both sides of a number
 HINT = re.compile(r"[0-9@]|[\"'][^\s\"']{6,}[\"']")
 
 
@@ -65,7 +73,13 @@ def permute(value: int, size: int, key: bytes, kind: str, valid: Callable[[int],
 
 
 def permute_characters(text: str, key: bytes, kind: str, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
-    """Permute digits among digits and letters among letters, keeping case and everything else."""
+    """Permute digits among digits and letters among letters, keeping case and everything else.
+
+    Each LONGEST characters are a value of their own: the work would grow with the square of a value's length.
+    """
+    if len(text) > LONGEST:
+        parts = range(0, len(text), LONGEST)
+        return "".join(permute_characters(text[at : at + LONGEST], key, f"{kind} {at}" if at else kind, letters) for at in parts)
     size, value, places = 1, 0, []
     for k, c in enumerate(text):
         alphabet = "0123456789" if c in "0123456789" else letters if c.lower() in letters else ""
@@ -194,27 +208,58 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return MOVES[kind](value, key)
 
 
+def beside_numbers(text: str, start: int, end: int) -> bool:
+    """Whether a number stands next to a place of the text with nothing but separators between, as in a table."""
+    near = text[max(0, start - 4) : start][::-1], text[end : end + 4]
+    return any(SEPARATED.match(side) for side in near)
+
+
+def joined_groups(text: str, start: int, end: int) -> int:
+    """Groups of four digits that continue a card number to the left and right with its own separator."""
+    separator = next(c for c in text[start:end] if not c.isdigit())
+    more = re.compile(f"(?:{separator}[0-9]{{4}}(?![0-9]))*")
+    return sum(len(more.match(side)[0]) // 5 for side in (text[max(0, start - BESIDE) : start][::-1], text[end : end + BESIDE]))
+
+
+def stands_alone(text: str, kind: str, start: int, end: int) -> bool:
+    """Whether digits in groups are a phone or card number, and no cells of a table of numbers.
+
+    A phone number in no usual notation needs a word for phone before it, or no number beside it. A card
+    number in groups of four may have one more such group beside it, or two if it begins like an issuer's.
+    """
+    found = text[start:end]
+    if kind == "phone":
+        return bool(USUAL_PHONE.fullmatch(found) or PHONE_CUE.search(text[max(0, start - BESIDE) : start])) or not beside_numbers(text, start, end)
+    if kind == "card" and not found.isdigit():
+        return joined_groups(text, start, end) <= (2 if ISSUERS.match(found) else 1)
+    return True
+
+
 def find_values(text: str, key: bytes, at: int, end: int) -> Iterator[tuple[int, int, str, str]]:
     """Valid values between two places of a text: (start, end, kind, pseudonym)."""
     while match := FINDER.search(text, at, end):
         kind, start, at = match.lastgroup, match.start(), match.end()
         new = pseudonym(kind, match[0], key)
-        if new is not None:
+        if new is not None and stands_alone(text, kind, start, at):
             yield start, at, kind, new
         elif kind == "card":
-            runs = card_runs(match[0])
+            runs = [(start + a, start + b) for a, b in card_runs(match[0]) if stands_alone(text, kind, start + a, start + b)]
             reached = start
             for a, b in runs:
-                yield from find_values(text, key, reached, start + a)
-                yield start + a, start + b, kind, pseudonym(kind, match[0][a:b], key)
-                reached = start + b
+                yield from find_values(text, key, reached, a)
+                yield a, b, kind, pseudonym(kind, text[a:b], key)
+                reached = b
             if runs:
                 at = reached
             elif not PRINTED.fullmatch(match[0]):  # several numbers, so any may be a value of its own
                 other = AFTER_CARD.match(text, start, end)
-                at = other.end() if other else start + 1
-                if other:
+                if other and stands_alone(text, other.lastgroup, start, other.end()):
+                    at = other.end()
                     yield start, at, other.lastgroup, pseudonym(other.lastgroup, other[0], key)
+                else:
+                    at = NUMBER.match(text, start).end()
+        elif kind == "phone":
+            at = NUMBER.match(text, start).end()
 
 
 def hide(text: str, key: bytes) -> tuple[str, dict[str, int]]:
@@ -229,7 +274,9 @@ def hide(text: str, key: bytes) -> tuple[str, dict[str, int]]:
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """Replace personal data in `text_col`; all columns stay, and `pii_counts` (kind to number) is added.
+    """Replace personal data in `text_col`; all other columns stay, and `pii_counts` (kind to number) is added.
+
+    A column `pii_counts` that `docs` has already is replaced.
 
     Covers e-mail and IP addresses, card and account numbers, phone and social security
     numbers, dates, and quoted secrets. A null text stays null and has no counts.

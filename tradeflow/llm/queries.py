@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ def tokenizer_file(name: str = MODEL) -> str:
 
 
 def pseudonym_key() -> str:
+    """The key in PSEUDONYM_KEY. The built-in one is for trials: whoever knows it can reverse the pseudonyms."""
+    if "PSEUDONYM_KEY" not in os.environ:
+        warnings.warn("PSEUDONYM_KEY is not set: pseudonyms get the built-in key, which is public", stacklevel=2)
     return os.environ.get("PSEUDONYM_KEY", PSEUDONYM_KEY)
 
 
