@@ -104,12 +104,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # Rank the documents of a source and size by a hash, in groups of bounded size.
     order = F.xxhash64("id")
-    placed = sized.join(copies, ["key", "size"], "left").withColumn("group", F.pmod(order, F.ceil(F.coalesce("n", F.lit(1)) / GROUP)))
+    placed = sized.where("size > 0").join(copies, ["key", "size"], "left").withColumn("group", F.pmod(order, F.ceil(F.coalesce("n", F.lit(1)) / GROUP)))
     sums = placed.groupBy("key", "size", "group").agg(F.count("*").alias("members"))
     up = Window.partitionBy("key", "size").orderBy("group")
     sums = sums.withColumn("before", F.sum("members").over(up) - F.col("members")).drop("members")
     within = F.row_number().over(Window.partitionBy("key", "size", "group").orderBy(order, "id"))
     ranked = placed.join(sums, ["key", "size", "group"]).withColumn("rank", F.col("before") + within)
     share = F.floor(F.col("copies") / F.col("n")) + (F.col("rank") <= F.col("copies") % F.col("n")).cast("long")
-    result = ranked.join(targets, "key").withColumn("copies", F.when(F.col("size") == 0, 1).otherwise(F.coalesce(share, F.lit(0))).cast("long"))
+    chosen = ranked.select("id", "key", "size", F.coalesce(share, F.lit(0)).cast("long").alias("copies"))
+    wordless = sized.where("size = 0").select("id", "key", "size", F.lit(1).cast("long").alias("copies"))
+    result = chosen.unionByName(wordless).join(targets, "key")
     return result.select(F.col("id").alias(id_col), "size", F.col("words").alias("source_size"), "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
