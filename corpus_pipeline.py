@@ -22,10 +22,11 @@ from tradeflow.streaming.checkpoints import query_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject. Only the text decides, so missing and repeated ids do no harm."""
     model = learn_toxicity(docs, read_table(spark, data_dir, "labels"), ~held_out())
-    rejected = score_toxicity(docs, model).where("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    named = docs.withColumn("text_hash", F.xxhash64("text"))
+    rejected = score_toxicity(named, model, id_col="text_hash").where("predicted = 1").select("text_hash").distinct()
+    return named.join(rejected, "text_hash", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
