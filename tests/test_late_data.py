@@ -15,6 +15,7 @@ import pytest
 from tradeflow.plans.archive import archive_trade_ticks, read_archive
 from tradeflow.streaming import trades as streams
 from tradeflow.streaming.processors import OUTPUT_SCHEMA
+from tradeflow.streaming.sinks import latest_batch
 
 RECORDS = "key binary, value binary, topic string, partition int, offset bigint"
 BATCHES = [
@@ -73,8 +74,6 @@ def test_watermark_drops_the_late_trade(spark, tmp_path, topic_folder):
 
 
 def test_complete_mode_revises_old_windows(spark, tmp_path, topic_folder):
-    from tradeflow.streaming.sinks import latest_batch
-
     records = spark.readStream.schema(RECORDS).option("maxFilesPerTrigger", 1).parquet(topic_folder)
     query = streams.interval_vwap_complete_stream(records, str(tmp_path / "out"), str(tmp_path / "ckpt"),
                                                   trigger={"availableNow": True})
@@ -138,3 +137,26 @@ def test_archive_keeps_the_earliest_arrival_in_any_load_order(spark, tmp_path):
     got = sorted((r["trade_id"], (r["ingest_time"] - NOON).total_seconds() / 60)
                  for r in read_archive(spark, str(tmp_path / "archive")).collect())
     assert added == [2, 1, 0] and got == [(1, 4), (2, 2), (3, 5)]
+
+
+def test_cross_rates_count_trades_that_are_days_late(spark, tmp_path):
+    at = int(NOON.timestamp() * 1000)
+
+    def tick(symbol, trade_id, price, seconds):
+        """A landed trade made up for the test, so many seconds after noon."""
+        time = at + seconds * 1000
+        return ("trade", time, symbol, trade_id, price, "1", 1, 2, time, True, True, NOON + timedelta(days=trade_id))
+
+    loads = [[tick("A", 1, "2", 0), tick("B", 1, "3", 0), tick("A", 2, "4", 400_000), tick("B", 2, "5", 400_000)],
+             [tick("A", 3, "4", 1), tick("A", 1, "2", 0)]]  # five days behind, and a repeated delivery
+    folder = _land(tmp_path, [spark.createDataFrame(load, TICKS) for load in loads])
+    routes = spark.createDataFrame([("AB", 1, "A"), ("AB", 2, "B")], "target string, leg_no int, symbol string")
+    stream = lambda: spark.readStream.schema(TICKS).option("maxFilesPerTrigger", 1).parquet(folder)
+    out = lambda name: str(tmp_path / name)
+    once = {"availableNow": True}
+    streams.cross_rate_early_stream(spark, stream(), routes, out("rates"), out("ckpt1"), trigger=once).awaitTermination()
+    streams.cross_rate_state_stream(spark, stream(), routes, out("stats"), out("kept"), out("ckpt2"), trigger=once).awaitTermination()
+    rates = streams.complete_cross_rates(latest_batch(spark, out("rates"))).orderBy("window_start").collect()
+    assert [row.cross_rate for row in rates] == [9.0, 20.0]
+    last = latest_batch(spark, out("stats")).first()
+    assert (last.target, last.n, last["sum"], last.last_cross_rate) == ("AB", 2, 29.0, 20.0)

@@ -23,9 +23,10 @@ from tradeflow.streaming import sinks
 from tradeflow.streaming.checkpoints import use_rocksdb_state
 from tradeflow.streaming.processors import ID_BITS, OUTPUT_SCHEMA, FirstDelivery, RunningRateStats
 
-# Landed trades may arrive up to three hours after trade time; event-time
-# state is kept a little longer so that no such trade is dropped.
+# Where intervals are closed for good, trades may arrive this long after trade time.
 LATENESS = "4 hours"
+# Where intervals stay open, every late trade counts: a delay beyond any trade's age keeps all state.
+EVER = "36500 days"
 
 TRADE_VIEW = "trade_stream"
 
@@ -245,19 +246,16 @@ def counted_trade_stream(ticks_stream: DataFrame, routes: DataFrame, lateness: s
     return legs.dropDuplicatesWithinWatermark(["symbol", "trade_id"])
 
 
-def cross_rate_early_stream(spark: SparkSession, ticks_stream: DataFrame, routes: DataFrame, table: str,
-                            checkpoint: str, interval: str = "10 seconds", lateness: str = LATENESS,
-                            trigger: dict | None = None, name: str = "cross_rate_early_stream") -> StreamingQuery:
-    """Provisional cross rates for open intervals, revised as trades arrive (update mode).
+def open_cross_rates(ticks_stream: DataFrame, routes: DataFrame, interval: str) -> DataFrame:
+    """Provisional cross rates per target and interval, for update mode; intervals never close.
 
-    One aggregation per target and window keeps conditional notional and
-    quantity sums per leg number, so the product of leg VWAPs is available
-    before the window closes. Changed rows are upserted into ``table``.
+    One aggregation keeps conditional notional and quantity sums per leg number, so the product
+    of leg VWAPs is available while an interval is still open.
     """
     legs = cross.route_legs(routes)
     totals = legs.groupBy("target").agg(F.count(F.lit(1)).cast("int").alias("legs_total"))
     max_leg = legs.agg(F.max("leg_no")).first()[0] or 0
-    trades = counted_trade_stream(ticks_stream, routes, lateness).join(legs.join(totals, "target"), "symbol")
+    trades = counted_trade_stream(ticks_stream, routes, EVER).join(legs.join(totals, "target"), "symbol")
     aggs = []
     for i in range(1, max_leg + 1):
         on_leg = F.col("leg_no") == i
@@ -267,17 +265,33 @@ def cross_rate_early_stream(spark: SparkSession, ticks_stream: DataFrame, routes
     vwaps = [vwap_ratio(f"_n{i}", f"_q{i}") for i in range(1, max_leg + 1)]
     present = sum((v.isNotNull().cast("int") for v in vwaps), F.lit(0))
     product = F.aggregate(F.filter(F.array(*vwaps), lambda x: x.isNotNull()), F.lit(1.0), lambda acc, x: acc * x)
-    rows = per.select("target", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    return per.select("target", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "legs_total", present.cast("int").alias("n_legs"), product.alias("cross_rate"))
 
+
+def _upsert_rates(spark: SparkSession, changed: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Writes the next version of a rate table, with the changed rows in place of the old ones, and returns it."""
+    previous = _previous_version(spark, table, batch_id)
+    merged = changed if previous is None else previous.join(
+        changed.select("target", "window_start"), ["target", "window_start"], "left_anti").unionByName(changed)
+    version = f"{table}/{sinks.BATCH_COLUMN}={batch_id}"
+    merged.write.mode("overwrite").parquet(version)
+    return spark.read.schema(changed.schema).parquet(version)
+
+
+def cross_rate_early_stream(spark: SparkSession, ticks_stream: DataFrame, routes: DataFrame, table: str,
+                            checkpoint: str, interval: str = "10 seconds", trigger: dict | None = None,
+                            name: str = "cross_rate_early_stream") -> StreamingQuery:
+    """Provisional cross rates for open intervals, revised as trades arrive, however late (update mode).
+
+    Changed rows are upserted into ``table``. State grows with trades of leg symbols and never expires.
+    """
+
     def merge(changed: DataFrame, batch_id: int) -> None:
-        previous = _previous_version(spark, table, batch_id)
-        merged = changed if previous is None else previous.join(
-            changed.select("target", "window_start"), ["target", "window_start"], "left_anti").unionByName(changed)
-        merged.write.mode("overwrite").parquet(f"{table}/{sinks.BATCH_COLUMN}={batch_id}")
+        _upsert_rates(spark, changed, table, batch_id)
 
-    writer = rows.writeStream.queryName(name).outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(merge)
+    writer = open_cross_rates(ticks_stream, routes, interval).writeStream.queryName(name).outputMode("update") \
+        .option("checkpointLocation", checkpoint).foreachBatch(merge)
     return sinks.with_trigger(writer, trigger).start()
 
 
@@ -308,18 +322,34 @@ def running_rate_stats(rates: DataFrame) -> DataFrame:
         statefulProcessor=RunningRateStats(), outputStructType=OUTPUT_SCHEMA, outputMode="Append", timeMode="None")
 
 
-def cross_rate_state_stream(spark: SparkSession, ticks_stream: DataFrame, routes: DataFrame, path: str,
-                            checkpoint: str, interval: str = "10 seconds", lateness: str = LATENESS,
-                            trigger: dict | None = None, name: str = "cross_rate_state_stream") -> StreamingQuery:
-    """Running cross-rate statistics per target over the landed trade stream, carried in
-    checkpointed keyed state; every closed interval's row is appended to ``path``."""
-    use_rocksdb_state(spark)
-    rates = closed_cross_rates(counted_trade_stream(ticks_stream, routes, lateness), routes, interval)
-    writer = (running_rate_stats(rates).writeStream.queryName(name).outputMode("append").format("parquet")
-              .option("path", path).option("checkpointLocation", checkpoint))
+def cross_rate_state_stream(spark: SparkSession, ticks_stream: DataFrame, routes: DataFrame, path: str, rates: str,
+                            checkpoint: str, interval: str = "10 seconds", trigger: dict | None = None,
+                            name: str = "cross_rate_state_stream") -> StreamingQuery:
+    """Running cross-rate statistics per target over the landed trade stream, carried across batches and restarts.
+
+    A late trade changes its interval's rate and with it all later statistics of its routes. So the
+    rates are kept in the table ``rates``, one row per target and interval, and each batch writes every
+    target's latest statistics to its own folder below ``path``; a retried batch overwrites that folder.
+    Every trade counts once, however late.
+    """
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        known = complete_cross_rates(_upsert_rates(spark, changed, rates, batch_id))
+        latest_stats(running_stats(known)).write.mode("overwrite").parquet(f"{path}/{sinks.BATCH_COLUMN}={batch_id}")
+
+    writer = open_cross_rates(ticks_stream, routes, interval).writeStream.queryName(name).outputMode("update") \
+        .option("checkpointLocation", checkpoint).foreachBatch(write)
     return sinks.with_trigger(writer, trigger).start()
 
 
+def latest_stats(stats: DataFrame) -> DataFrame:
+    """Each target's statistics after its last interval."""
+    latest = stats.groupBy("target").agg(F.max_by(F.struct(*stats.columns), "window_start").alias("s"))
+    return latest.select(
+        "target", F.col("s.window_start").alias("last_window_start"), F.col("s.cross_rate").alias("last_cross_rate"),
+        "s.n", "s.sum", "s.mean", "s.last_deviation", "s.stddev")
+
+
 def cross_rate_statistics_stream(records: DataFrame, routes: DataFrame, vwap_path: str, stats_path: str,
                                  checkpoint: str, interval: str = "10 seconds", trigger: dict | None = None,
                                  name: str = "cross_rate_statistics_stream") -> StreamingQuery:
