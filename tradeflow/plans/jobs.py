@@ -63,6 +63,7 @@ JOBS = {
     "market_correlation": market.market_correlation,
     "period_price_quantiles": market.period_price_quantiles,
     "trade_sql_view": landed.trade_sql_view,
+    "sql_trade_functions": landed.sql_trade_functions,
     "cross_rate_forecast": landed.cross_rate_forecast,
     "ohlcv_bars": landed.ohlcv_bars,
     "trade_catalog": catalog.trade_catalog,

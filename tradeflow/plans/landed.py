@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeflow.functions.amounts import utc_date_of_timestamp
+from tradeflow.functions.registered import register_trade_functions
 from tradeflow.operators import cross, stats, ticks, vwap
 from tradeflow.sources.tables import CROSS_ROUTES, SYMBOLS, TRADE_TICKS, read_table
 
@@ -159,6 +161,24 @@ def trade_sql_view(spark: SparkSession, data_dir: str, view: str = TRADE_VIEW) -
     return spark.sql(SYMBOL_SUMMARY_SQL.replace(f"FROM {TRADE_VIEW}", f"FROM {view}"))
 
 
+DAILY_TRADES_SQL = """
+    SELECT symbol,
+           trade_date,
+           CAST(max(notional(price, qty)) AS DOUBLE) AS largest_notional,
+           vwap(sum(notional(price, qty)), sum(priced_qty(price, qty)), min(price), max(price)) AS vwap
+    FROM {trades}
+    GROUP BY symbol, trade_date
+"""
+
+
+def sql_trade_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers the trade functions for users' SQL and returns an example query with them:
+    each symbol's largest trade and VWAP per UTC day."""
+    register_trade_functions(spark)
+    trades = counted(spark, data_dir).withColumn("trade_date", utc_date_of_timestamp("trade_time"))
+    return spark.sql(DAILY_TRADES_SQL, trades=trades)
+
+
 def cross_rate_forecast(spark: SparkSession, data_dir: str, interval: str = "10 seconds", k: int = 10) -> DataFrame:
     return stats.cross_rate_forecast(cross_rate(spark, data_dir, interval), k)
 
