@@ -56,6 +56,25 @@ def test_a_large_crowd_is_compared_in_blocks(documents):
     assert result(near_duplicates(documents(rows))) == expected(rows)
 
 
+def test_crowds_of_apart_groups_match_all_pairs(documents):
+    """Groups that share half of their words, so that bands connect groups whose documents are not alike enough."""
+    draw = random.Random(7)
+    common = [f"w{k}" for k in range(120)]
+    rows = []
+    for group in range(12):
+        base = common + [f"g{group}x{k}" for k in range(draw.choice([12, 25]))]
+        rows += [(len(rows) + k, edited(base, draw, draw.choice([0, 1, 2, 3]))) for k in range(60)]
+    draw.shuffle(rows)
+    assert result(near_duplicates(documents(rows))) == expected(rows)
+
+
+def test_texts_that_repeat_an_id_count_as_one_document(documents):
+    texts = {name: " ".join(f"{name}{k}" for k in range(20)) for name in "abc"}
+    rows = [(3, texts["a"]), (5, texts["a"]), (5, texts["b"]), (7, texts["b"]), (5, texts["b"]), (8, texts["c"])]
+    found = near_duplicates(documents(rows)).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [(3, 3, True), (5, 3, False), (5, 3, False), (5, 3, False), (7, 3, False), (8, 8, True)]
+
+
 def test_the_corpus_drops_documents_that_are_four_fifths_alike(spark, documents):
     words = [f"w{k}" for k in range(110)]
     docs = documents([(1, " ".join(words[:100])), (2, " ".join(words[10:110])), (3, " ".join(words[:50]))])  # 86 of 106 shingles are common to 1 and 2

@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.llm.graphs import components
@@ -72,12 +72,12 @@ def fingerprints(height: int):
 
 
 def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each (id, crowd, n_blocks, text): the text's shingle set instead of the text."""
+    """For each (id, team, low, high, text): the text's shingle set instead of the text."""
     for batch in batches:
         for part in range(0, len(batch), 500):
             rows = batch.slice(part, 500)
-            sets = pa.array([s.tobytes() for s in shingle_sets(rows.column(3))], pa.binary())
-            yield pa.RecordBatch.from_arrays([*rows.columns[:3], sets], ["id", "crowd", "n_blocks", "shingles"])
+            sets = pa.array([s.tobytes() for s in shingle_sets(rows.column(4))], pa.binary())
+            yield pa.RecordBatch.from_arrays([*rows.columns[:4], sets], ["id", "team", "low", "high", "shingles"])
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -102,7 +102,7 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def block_links(percent: int):
-    """Links between the documents of two blocks of a crowd, as one star per connected part."""
+    """Links between the documents that meet in a group, as one star per connected part."""
 
     def run(rows: pa.Table) -> pa.Table:
         ids = rows["id"].to_numpy()
@@ -123,6 +123,56 @@ def block_links(percent: int):
     return run
 
 
+def compare(texts: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
+    """Links among the documents that have a seat (`id`, `team`, `low`, `high`) in the same group."""
+    seated = texts.join(seats, "id").select("id", "team", "low", "high", "text")
+    sets = seated.mapInArrow(shingle_rows, "id long, team long, low int, high int, shingles binary")
+    return sets.groupBy("team", "low", "high").applyInArrow(block_links(percent), "a long, b long")
+
+
+def blocks_for(rows: str) -> Column:
+    return F.ceil(F.expr(rows) / BLOCK).cast("int")
+
+
+def seat(blocks: str | Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks).cast("int")
+
+
+def first_seats(shared: DataFrame, crowds: DataFrame) -> DataFrame:
+    """A seat for every document of a crowd, at which it meets most of those that it resembles.
+
+    A crowd that fits into a block is one group. In larger ones, documents with the same
+    smallest band neighbour make a team, which is dealt into blocks that this neighbour joins too.
+    `whole` tells whether the group is the whole crowd.
+    """
+    small = crowds.groupBy("crowd").agg((F.count("*") <= BLOCK).alias("whole"))
+    leaders = shared.groupBy(F.col("node").alias("id")).agg(F.min("first").alias("leader"))
+    teamed = crowds.join(small, "crowd").join(leaders, "id").select("id", "whole", F.when(F.col("whole"), F.col("crowd")).otherwise(F.col("leader")).alias("team"))
+    teams = teamed.groupBy("team", "whole").agg(blocks_for("count(*)").alias("blocks"))
+    return teamed.join(teams, ["team", "whole"]).select("id", "team", "whole", "blocks", seat(F.col("blocks")).alias("low"))
+
+
+def last_seats(shared: DataFrame, seats: DataFrame, linked: DataFrame) -> DataFrame:
+    """Seats at which all documents meet that share a band, but neither a group nor a component so far.
+
+    Bands with such documents make crowds anew. A crowd's largest component need not be compared
+    with itself, so its blocks meet only the blocks of the other documents.
+    """
+    placed = seats.where("not whole").join(linked, "id", "left").select(F.col("id").alias("node"), F.struct("team", "low").alias("group"), F.coalesce("component", "id").alias("part"))
+    spread = lambda c: F.min(c) < F.max(c)
+    bands = shared.join(placed, "node").groupBy("band").agg((spread("group") & spread("part")).alias("open")).where("open")
+    again = shared.join(bands, "band", "left_semi")
+    crowds = components(again.select(F.col("first").alias("a"), F.col("node").alias("b"))).withColumnRenamed("component", "team")
+    parted = crowds.join(placed.select(F.col("node").alias("id"), "part"), "id")
+    parts = parted.groupBy("team", "part").agg(F.count("*").alias("n"))
+    teams = parts.groupBy("team").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), blocks_for("sum(n) - max(n)").alias("others"), blocks_for("max(n)").alias("blocks"))
+    inside = F.col("part") == F.col("largest")
+    own = F.when(inside, F.col("others") + seat(F.col("blocks"))).otherwise(seat(F.col("others")))
+    last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("blocks")) - 1
+    met = parted.join(teams, "team").select("id", "team", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other")).where("own <> other")
+    return met.select("id", "team", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of five-word shingles are at least `percent` % alike (Jaccard).
 
@@ -133,7 +183,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     kept. Rows that repeat an id count as one document.
 
     Equal sets are collapsed first. Documents that share a band key with the key's first
-    document form crowds; within a crowd, blocks of documents are compared on their full sets.
+    document form crowds, whose documents are compared on their full sets: first in groups of
+    similar ones, then those that share a band and are still apart. So the work grows with a crowd's
+    size where its documents are linked, and with its square only where they are alike but not enough.
     """
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     marks = narrow.mapInArrow(fingerprints(band_rows(percent)), "id long, n_shingles long, whole binary, bands array<long>").checkpoint()
@@ -142,20 +194,21 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     classes = known.groupBy("whole").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
     banded = classes.select("node", F.explode("bands").alias("band"))
     first = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    crowds = components(banded.join(first, "band").where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")))
-
-    crowds = crowds.withColumnRenamed("component", "crowd")
-    sizes = crowds.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
-    members = crowds.join(sizes, "crowd").select("id", "crowd", "n_blocks")
-    sets = narrow.join(members, "id").select("id", "crowd", "n_blocks", "text").mapInArrow(shingle_rows, "id long, crowd long, n_blocks int, shingles binary")
-    # Blocks i <= j of a crowd meet in the group (crowd, i, j): each document goes once to every other block.
-    own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
-    meets = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    placed = sets.withColumn("own", own).select("*", meets.alias("other")).where("own <> other or n_blocks = 1")
-    groups = placed.groupBy("crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    links = groups.applyInArrow(block_links(percent), "a long, b long")
-
-    linked = components(links).withColumnRenamed("id", "node")
+    shared = banded.join(first.select("band", "first"), "band").checkpoint()
+    crowds = components(shared.select(F.col("first").alias("a"), F.col("node").alias("b"))).withColumnRenamed("component", "crowd")
+
+    seats = first_seats(shared, crowds).checkpoint()
+    led = seats.where("blocks > 1").select("team", "blocks").distinct().select(F.col("team").alias("id"), "team", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low"))
+    met = seats.select("id", "team", "low").union(led)
+    links = compare(narrow, met.withColumn("high", F.col("low")), percent)
+    several = known.groupBy("id").agg((F.min("whole") < F.max("whole")).alias("several")).where("several")
+    same_id = known.join(several, "id").join(classes, "whole").select(F.col("node").alias("a"), F.col("id").alias("b"))
+    linked = components(links.union(same_id))
+    if not seats.where("not whole").isEmpty():
+        more = compare(narrow, last_seats(shared, seats, linked), percent)
+        linked = components(linked.select(F.col("component").alias("a"), F.col("id").alias("b")).union(more))
+
+    linked = linked.withColumnRenamed("id", "node")
     merged = classes.select("whole", "node").join(linked, "node", "left").select("whole", F.coalesce("component", "node").alias("component"))
     found = marks.select("id", "n_shingles", "whole").join(merged, "whole", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
