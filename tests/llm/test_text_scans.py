@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.licenses import LICENSES, _fields, scan_licenses
 from tradeflow.llm.pseudonyms import check_digit, hide, permute, pseudonymise
-from tradeflow.llm.toxicity import learn_toxicity, score_toxicity
+from tradeflow.llm.toxicity import STEM_FROM, TermMatcher, learn_toxicity, score_toxicity
 
 CALM = "the river runs past old houses and people walk along it every morning with their dogs".split()
 RUDE = ["grobnaxel", "fliddermok"]  # invented insults
@@ -43,6 +43,44 @@ def test_toxicity_finds_unseen_misspelled_terms_and_spares_quotations(spark, doc
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def edits(a, b):
+    """Levenshtein distance by its recurrence."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a):
+        row, before = [i + 1], row
+        for j, y in enumerate(b):
+            row.append(min(row[j] + 1, before[j + 1] + 1, before[j] + (x != y)))
+    return row[-1]
+
+
+def test_term_matches_equal_plain_edit_distance():
+    draw = random.Random(12)
+    word = lambda low, high: "".join(draw.choice("abc") for _ in range(draw.randrange(low, high)))
+    for _ in range(60):
+        terms = {word(4, 8) + draw.choice(["", "*"]): draw.randrange(1, 9) for _ in range(5)}
+        matcher = TermMatcher(tuple(terms.items()))
+        whole = {t: w for t, w in terms.items() if t[-1] != "*"}
+        stems = {t[:-1]: w for t, w in terms.items() if t[-1] == "*"}
+        for _ in range(60):
+            x = word(3, 11)
+            exact = [w for t, w in whole.items() if t == x] + [w for t, w in stems.items() if x.startswith(t)]
+            near = [w for t, w in whole.items() if edits(t, x) <= 1]
+            near += [w for t, w in stems.items() if len(t) >= STEM_FROM and any(c == t[-1] and edits(x[:k], t[:-1]) <= 1 for k, c in enumerate(x))]
+            found = matcher.match(x)
+            assert found[0] == max(exact, default=0) and max(found) == max(exact + near, default=0), (x, terms)
+
+
+def test_toxicity_finds_misspelled_short_terms_but_spares_proper_words(spark, documents):
+    """The insult "zorb" and its neighbour "sorb", a word of clean texts, are invented."""
+    draw = random.Random(13)
+    rows = [(i, " ".join([draw.choice(CALM) for _ in range(30)] + (["you zorb"] * 3 if i % 3 == 0 else ["sorb"]))) for i in range(150)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    model = learn_toxicity(documents(rows), labels, F.lit(True))
+    calm = " ".join(CALM)
+    found = {r.doc_id: r.n_terms for r in score_toxicity(documents([(1, f"{calm} you zorrb"), (2, f"{calm} sorb"), (3, f"{calm} zrb, xorb!")]), model).collect()}
+    assert found == {1: 1, 2: 0, 3: 2} and "sorb" in model.proper
+
+
 def test_toxicity_without_labels_or_documents(spark, documents):
     labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
     model = learn_toxicity(documents([(1, "fine")]), labels, F.lit(True))

@@ -2,8 +2,8 @@
 
 The lexicon comes from labelled documents: words and word beginnings that mark toxic ones. It
 is held as a trie, and words are matched by the product of the trie with a Levenshtein
-automaton for one edit, made deterministic as it is used. The words around a hit tell whether
-it is quoted or aimed at somebody.
+automaton for one edit, made deterministic as it is used. Words that clean documents use are no
+misspellings. The words around a hit tell whether it is quoted or aimed at somebody.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHORTEST, LONGEST_STEM = 4, 9  # characters of a learned word beginning
-FUZZY_FROM = 6  # characters a word needs before one edit is allowed
+STEM_FROM = 5  # characters a word beginning needs before one edit is allowed in it
 NEAR = 4  # words before and after a hit that make its context
 QUOTES = "\"'“”„«»‘’"
 REPORTING = frozenset("said says say wrote writes called calls quote quoted quoting word term".split())
@@ -30,36 +30,39 @@ REMEMBERED = 400_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lexicon terms with weights (a trailing * marks a word beginning), and the logistic curve over evidence."""
+    """Lexicon terms with weights (a trailing * marks a word beginning), the logistic curve over evidence,
+    and words that resemble a term but occur in clean documents."""
 
     terms: tuple[tuple[str, float], ...]
     curve: tuple[float, float, float]
+    proper: frozenset[str] = frozenset()
 
 
 class TermMatcher(dict):
     """Weight of the lexicon term that a word matches, 0 if none; remembers the words it has seen."""
 
-    def __init__(self, terms: tuple[tuple[str, float], ...]):
+    def __init__(self, terms: tuple[tuple[str, float], ...], proper: frozenset[str] = frozenset()):
+        self.proper = proper
         self.children: list[dict[str, int]] = [{}]
         self.whole: list[float] = [0.0]
         self.stem: list[float] = [0.0]
-        self.fuzzy: list[bool] = [False]
+        self.last: list[str] = [""]  # character that leads to a node
+        self.depth: list[int] = [0]
         for term, weight in terms:
             node, word = 0, term.rstrip("*")
-            long = word == term and len(word) >= FUZZY_FROM
-            self.fuzzy[0] |= long
             for c in word:
                 if c not in self.children[node]:
                     self.children[node][c] = len(self.children)
                     self.children.append({})
                     self.whole.append(0.0)
                     self.stem.append(0.0)
-                    self.fuzzy.append(False)
+                    self.last.append(c)
+                    self.depth.append(self.depth[node] + 1)
                 node = self.children[node][c]
-                self.fuzzy[node] |= long
             (self.whole if word == term else self.stem)[node] = weight
         start = frozenset({(0, 0)})
         self.states, self.numbers = [start], {start: 0}
+        self.stems = [False]  # whether a state holds the end of a word beginning
         self.steps: dict[tuple[int, str], int] = {}
 
     def step(self, state: int, c: str) -> int:
@@ -69,46 +72,57 @@ class TermMatcher(dict):
             children = self.children[node]
             if c in children:
                 reached.add((children[c], edits))
-            if edits == 0 and self.fuzzy[node]:
+            if edits == 0:
                 reached.add((node, 1))
                 for child in children.values():
-                    if self.fuzzy[child]:
-                        reached.add((child, 1))
-                        if c in self.children[child]:
-                            reached.add((self.children[child][c], 1))
+                    reached.add((child, 1))
+                    if c in self.children[child]:
+                        reached.add((self.children[child][c], 1))
         found = frozenset(reached)
         if found not in self.numbers:
             self.numbers[found] = len(self.states)
             self.states.append(found)
+            self.stems.append(any(self.stem[node] for node, _ in found))
         self.steps[state, c] = self.numbers[found]
         return self.numbers[found]
 
-    def match(self, word: str) -> float:
-        state, best = 0, 0.0
+    def match(self, word: str) -> tuple[float, float]:
+        """Greatest weight of the terms that the word holds as such, and of those it holds with one edit.
+
+        An edit may not touch the last character of a word beginning, or a shorter beginning would do.
+        """
+        state, exact, near = 0, 0.0, 0.0
         for c in word:
             following = self.steps.get((state, c))
             state = self.step(state, c) if following is None else following
-            nodes = self.states[state]
-            if not nodes:
-                return best
-            best = max(best, max((self.stem[node] for node, edits in nodes if not edits), default=0.0))
+            for node, edits in self.states[state] if self.stems[state] else ():
+                if not edits:
+                    exact = max(exact, self.stem[node])
+                elif self.last[node] == c and self.depth[node] >= STEM_FROM:
+                    near = max(near, self.stem[node])
         for node, edits in self.states[state]:
-            if edits == 0:
-                best = max(best, self.whole[node])
-            elif self.fuzzy[node]:
-                best = max(best, MISSPELLED * self.whole[node])
-            if edits == 0 and self.fuzzy[node]:
-                best = max([best, *(MISSPELLED * self.whole[child] for child in self.children[node].values() if self.fuzzy[child])])
-        return best
+            if edits:
+                near = max(near, self.whole[node])
+            else:
+                exact = max(exact, self.whole[node])
+                near = max([near, *(self.whole[child] for child in self.children[node].values())])
+        return exact, near
 
     def __missing__(self, token: str) -> float:
         word = token.strip("".join({c for c in token if not c.isalnum()}))
-        weight = self.match(word) if len(word) >= SHORTEST - 1 else 0.0
+        exact, near = self.match(word) if len(word) >= SHORTEST - 1 else (0.0, 0.0)
+        weight = exact if word in self.proper else max(exact, MISSPELLED * near)
         if len(self) >= REMEMBERED:
             self.clear()
         self[token] = weight
         return weight
 
+    def resembling(self, text: str | None) -> set[str]:
+        """Words of a text that only an edit turns into a term."""
+        words = {token.strip("".join({c for c in token if not c.isalnum()})) for token in set((text or "").lower().split())}
+        found = ((word, *self.match(word)) for word in words if len(word) >= SHORTEST - 1)
+        return {word for word, exact, near in found if near and not exact}
+
     def evidence(self, text: str | None) -> tuple[float, int, int, int]:
         """Weighted hits of a text, its number of words, and how many hits and quoted hits there are."""
         words = (text or "").lower().split()
@@ -134,11 +148,11 @@ class TermMatcher(dict):
 _matchers: dict[tuple, TermMatcher] = {}
 
 
-def _matcher(model_terms: tuple) -> TermMatcher:
-    if model_terms not in _matchers:
+def _matcher(terms: tuple, proper: frozenset[str] = frozenset()) -> TermMatcher:
+    if (terms, proper) not in _matchers:
         _matchers.clear()
-        _matchers[model_terms] = TermMatcher(model_terms)
-    return _matchers[model_terms]
+        _matchers[terms, proper] = TermMatcher(terms, proper)
+    return _matchers[terms, proper]
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,13 +224,21 @@ def learn_toxicity(
     telling = counted.where((F.col("bad") >= max(3, toxic * 0.02)) & (F.col("bad") * clean > 4 * F.col("good") * toxic))
     terms = choose_terms([tuple(row) for row in telling.orderBy(F.desc("bad"), "good", "term").limit(max_terms).collect()], toxic, clean)
 
+    def resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = set().union(*(_matcher(terms).resembling(text) for text in batch.column(0).to_pylist()))
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(words), pa.string())], ["word"])
+
+    clean_words = texts.where("toxic = 0").select("text").mapInArrow(resembling, "word string").distinct()
+    proper = frozenset(row["word"] for row in clean_words.collect())
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_matcher(terms).evidence(text)[:2] for text in batch.column(0).to_pylist()]
+            found = [_matcher(terms, proper).evidence(text)[:2] for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*(pa.array([f[k] for f in found], pa.float64()) for k in (0, 1)), batch.column(1)], ["evidence", "words", "toxic"])
 
     weighed = np.array([tuple(row) for row in texts.mapInArrow(weigh, "evidence double, words double, toxic int").collect()], float)
-    return ToxicityModel(terms, fit_curve(features(weighed[:, 0], weighed[:, 1]), weighed[:, 2]))
+    return ToxicityModel(terms, fit_curve(features(weighed[:, 0], weighed[:, 1]), weighed[:, 2]), proper)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,7 +250,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matcher = _matcher(model.terms)
+            matcher = _matcher(model.terms, model.proper)
             found = [matcher.evidence(text.as_py()) for text in batch.column(1)]
             x = features(*(np.array([f[k] for f in found], float) for k in (0, 1)))
             score = 1 / (1 + np.exp(-np.clip(x @ np.array(model.curve), -50, 50)))
