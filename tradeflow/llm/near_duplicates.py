@@ -158,9 +158,9 @@ def last_seats(shared: DataFrame, seats: DataFrame, linked: DataFrame) -> DataFr
     Bands with such documents make crowds anew. A crowd's largest component need not be compared
     with itself, so its blocks meet only the blocks of the other documents.
     """
-    placed = seats.where("not whole").join(linked, "id", "left").select(F.col("id").alias("node"), F.struct("team", "low").alias("group"), F.coalesce("component", "id").alias("part"))
+    placed = seats.where("not whole").join(linked, "id", "left").select(F.col("id").alias("node"), "team", "low", F.coalesce("component", "id").alias("part"))
     spread = lambda c: F.min(c) < F.max(c)
-    bands = shared.join(placed, "node").groupBy("band").agg((spread("group") & spread("part")).alias("open")).where("open")
+    bands = shared.join(placed, "node").groupBy("band").agg(((spread("team") | spread("low")) & spread("part")).alias("open")).where("open")
     again = shared.join(bands, "band", "left_semi")
     crowds = components(again.select(F.col("first").alias("a"), F.col("node").alias("b"))).withColumnRenamed("component", "team")
     parted = crowds.join(placed.select(F.col("node").alias("id"), "part"), "id")
@@ -200,12 +200,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     seats = first_seats(shared, crowds).checkpoint()
     led = seats.where("blocks > 1").select("team", "blocks").distinct().select(F.col("team").alias("id"), "team", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low"))
     met = seats.select("id", "team", "low").union(led)
-    links = compare(narrow, met.withColumn("high", F.col("low")), percent)
+    texts = narrow.join(seats.select("id"), "id", "left_semi").checkpoint()  # those of crowds, often few
+    links = compare(texts, met.withColumn("high", F.col("low")), percent)
     several = known.groupBy("id").agg((F.min("whole") < F.max("whole")).alias("several")).where("several")
     same_id = known.join(several, "id").join(classes, "whole").select(F.col("node").alias("a"), F.col("id").alias("b"))
     linked = components(links.union(same_id))
     if not seats.where("not whole").isEmpty():
-        more = compare(narrow, last_seats(shared, seats, linked), percent)
+        more = compare(texts, last_seats(shared, seats, linked), percent)
         linked = components(linked.select(F.col("component").alias("a"), F.col("id").alias("b")).union(more))
 
     linked = linked.withColumnRenamed("id", "node")
