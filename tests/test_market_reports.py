@@ -46,3 +46,11 @@ def test_correlation_equals_numpy(spark, small_dir):
     assert got.keys() == expected.keys() and len(got) > 10
     for pair, (n, r) in expected.items():
         assert got[pair][0] == n and (got[pair][1] is None) == (r is None) and (r is None or abs(got[pair][1] - r) < 1e-8)
+
+
+def test_steady_price_has_no_correlation(spark):
+    vwaps = {"FLAT": [2.0] * 5, "RISE": [1.0, 2.0, 3.0, 5.0, 4.0], "TWIN": [10.0, 20.0, 30.0, 50.0, 40.0]}
+    rows = [(f"2026-03-02 {hour:02}:00:00", symbol, v) for symbol, values in vwaps.items() for hour, v in enumerate(values)]
+    windows = spark.createDataFrame(rows, "window_start string, symbol string, vwap double").withColumn("window_start", F.col("window_start").cast("timestamp"))
+    got = {(r.symbol_a, r.symbol_b): (r.common_returns, r.correlation) for r in vwap.market_correlation(windows, "1 hour").collect()}
+    assert got == {("FLAT", "RISE"): (4, None), ("FLAT", "TWIN"): (4, None), ("RISE", "TWIN"): (4, 1.0)}

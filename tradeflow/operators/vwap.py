@@ -182,8 +182,10 @@ def market_correlation(windows: DataFrame, interval: str | int, least: int = 3)
     directly = F.unix_millis("window_start") - F.unix_millis(F.lag("window_start").over(along)) == interval_ms(interval)
     moves = known.withColumn("move", F.when(directly, F.log(F.col("vwap") / F.lag("vwap").over(along)))).where(F.col("move").isNotNull())
     side = lambda name: moves.select("window_start", F.col("symbol").alias(f"symbol_{name}"), F.col("move").alias(name))
+    # A side that never changes has no deviation to divide by.
+    r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     pairs = side("a").join(side("b"), "window_start").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
-        F.count(F.lit(1)).alias("common_returns"), F.corr("a", "b").alias("r"), *[(F.max(c) - F.min(c)).alias(f"spread_{c}") for c in "ab"])
+        F.count(F.lit(1)).alias("common_returns"), r.alias("r"), *[(F.max(c) - F.min(c)).alias(f"spread_{c}") for c in "ab"])
     moving = F.least("spread_a", "spread_b") > 1e-12
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.round("r", 9)))
     return pairs.where(F.col("common_returns") >= least).select("symbol_a", "symbol_b", "common_returns", F.when(moving, bounded).alias("correlation"))
