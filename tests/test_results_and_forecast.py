@@ -53,3 +53,11 @@ def test_text_interval_round_trip(spark, tmp_path):
     write_interval_text(df, str(tmp_path / "t"))
     back = read_interval_text(spark, str(tmp_path / "t"), df.schema).collect()[0]
     assert back["symbol"] == "A,\n\"B" and back["vwap"] == pytest.approx(7.48644393241e-06, rel=1e-15)
+
+
+def test_interval_folders_are_written_by_several_tasks(spark, tmp_path):
+    from tradeflow.streaming.sinks import write_interval_text
+
+    write_interval_text(spark.range(40).selectExpr("timestamp_millis(id * 10000) AS window_start", "id"), str(tmp_path / "t"))
+    written = [f.name.split("-")[1] for f in tmp_path.glob("t/interval_ms=*/part-*")]
+    assert len(written) == 40 and len(set(written)) > 1
