@@ -9,6 +9,8 @@ task, not one hot task.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +24,21 @@ def vwap_sums(trades: DataFrame, keys: list[str | Column], count_name: str = "tr
     either is NULL add nothing to either sum (but still count as trades). The VWAP
     lies between the group's lowest and highest price.
     """
+    return _with_vwap(trades.groupBy(*keys).agg(*_amount_sums(count_name)), count_name)
+
+
+def _amount_sums(count_name: str) -> list[Column]:
     amount_ok = F.col("price").isNotNull() & F.col("qty").isNotNull()
-    grouped = trades.groupBy(*keys).agg(
+    return [
         F.count(F.lit(1)).alias(count_name),
         F.sum(F.when(amount_ok, F.col("price") * F.col("qty"))).alias("_sum_notional"),
         F.sum(F.when(amount_ok, F.col("qty"))).alias("_sum_qty"),
         F.min(F.when(amount_ok, F.col("price"))).alias("_lowest"),
         F.max(F.when(amount_ok, F.col("price"))).alias("_highest"),
-    )
+    ]
+
+
+def _with_vwap(grouped: DataFrame, count_name: str) -> DataFrame:
     key_names = grouped.columns[: -5]
     return grouped.select(
         *key_names,
@@ -63,9 +72,15 @@ def sliding_sums(trades: DataFrame, size: str | int = "10 seconds", slide: str |
 
     Windows start at every epoch-aligned multiple of ``slide`` and hold
     ``[start, start + size)``, so each trade lies in ``size / slide`` windows.
+    Trades are first added up in panes that every window is made of, so it is
+    panes and not trades that are repeated per window.
     """
-    window = F.window(time_col, interval_text(size), interval_text(slide)).alias("window")
-    return _flatten_window(vwap_sums(trades, [window, "symbol"]), ["symbol"])
+    pane = F.window(time_col, interval_text(gcd(interval_ms(size), interval_ms(slide)))).alias("pane")
+    panes = trades.groupBy(pane, "symbol").agg(*_amount_sums("trades"))
+    window = F.window("pane.start", interval_text(size), interval_text(slide)).alias("window")
+    merged = panes.groupBy(window, "symbol").agg(
+        *[F.sum(c).alias(c) for c in ("trades", "_sum_notional", "_sum_qty")], F.min("_lowest").alias("_lowest"), F.max("_highest").alias("_highest"))
+    return _flatten_window(_with_vwap(merged, "trades"), ["symbol"])
 
 
 def cumulative_vwap(trades: DataFrame) -> DataFrame:
