@@ -5,9 +5,11 @@ All messages below are made up for the test; they imitate the exchange's trade m
 
 from __future__ import annotations
 
+import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradeflow.functions import messages
 
@@ -108,3 +110,19 @@ def test_daily_outcomes_add_up(spark, small_dir):
     records = read_table(spark, small_dir, "trade_wire")
     per_day = {r[0]: r[1] for r in quality.collect()}
     assert sum(per_day.values()) == records.count()
+
+
+def test_checking_long_messages_takes_little_longer_than_parsing_them(spark):
+    # Made-up messages with a long extra value.
+    filler = F.concat(F.lit('{"p":"1","q":"2","x":"'), F.repeat(F.concat(F.lit("some words "), "id"), 200), F.lit('"}'))
+    texts = spark.range(0, 20_000, 1, 4).select("id", filler.alias("json"))
+
+    def seconds(rows):
+        taken = []
+        for _ in range(3):
+            begin = time.perf_counter()
+            rows.write.format("noop").mode("overwrite").save()
+            taken.append(time.perf_counter() - begin)
+        return min(taken)
+
+    assert seconds(messages.with_message_outcome(texts)) < 5 * seconds(texts.select(messages._parsed(F.col("json")))) + 0.5
