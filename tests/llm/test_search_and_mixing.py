@@ -9,7 +9,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tradeflow.llm.mixing import mix_sources
+from tradeflow.llm.mixing import mix_sources, step_tilts
 from tradeflow.llm.search import top_k
 
 VECTOR = "vec_id long, embedding array<float>"
@@ -89,6 +89,18 @@ def test_mix_meets_its_targets(documents):
     assert all(abs(taken[s] - targets[s]) <= max(5, 0.01 * targets[s]) for s in words)
 
 
+def test_each_step_of_the_mix_adds_one_join(spark, capsys):
+    classes = spark.createDataFrame([("=a", 3, 5), ("=a", 7, 2), ("=b", 4, 6)], "key string, size long, n long")
+    state = spark.createDataFrame([("=a", 40.0, 29, 4.1, -1e4, 1e4, 0.3), ("=b", 13.0, 24, 4.0, -1e4, 1e4, -0.6)],
+                                  "key string, target double, words long, mean double, low double, high double, tilt double")
+    for _ in range(4):
+        state = step_tilts(classes, state.drop("off"))
+    capsys.readouterr()
+    state.explain("simple")
+    assert capsys.readouterr().out.count("Join ") == 4
+    assert all(r.off < 0.01 for r in state.collect())
+
+
 def test_mix_of_nothing(documents):
     assert mix_sources(documents([])).count() == 0
     assert [(r.size, r.taken) for r in mix_sources(documents([(1, None, None), (2, "", "a")])).collect()] == [(0, 0), (0, 0)]

@@ -34,6 +34,25 @@ def tilted_rate(tilt: Column, feature: Column) -> Column:
     return F.least(F.lit(float(MOST)), F.exp(F.least(tilt * feature, F.lit(10.0))))
 
 
+def step_tilts(classes: DataFrame, state: DataFrame) -> DataFrame:
+    """One Newton step for all sources at once; `off` is how far each was from its target before it.
+
+    A source's state goes through the grouping with its key. Joining it back to the sums would
+    need it twice, and the plan would double with every step.
+    """
+    feature = F.col("size") / F.col("mean")
+    rate = tilted_rate(F.col("tilt"), feature)
+    words = F.col("n") * F.col("size") * rate
+    slope = F.when(rate < MOST, words * feature).otherwise(0.0)
+    sums = classes.join(state, "key").groupBy(state.columns).agg(F.sum(words).alias("got"), F.sum(slope).alias("slope"))
+    short = F.col("got") < F.col("target")
+    bracket = sums.withColumn("low", F.when(short, F.col("tilt")).otherwise(F.col("low"))).withColumn("high", F.when(short, F.col("high")).otherwise(F.col("tilt")))
+    newton = F.col("tilt") + (F.col("target") - F.col("got")) / F.when(F.col("slope") > 0, F.col("slope"))
+    inside = (newton > F.col("low")) & (newton < F.col("high"))
+    stepped = bracket.withColumn("off", F.abs(F.col("target") - F.col("got")) / F.col("target")).withColumn("tilt", F.when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2))
+    return stepped.drop("got", "slope")
+
+
 def solve_tilts(classes: DataFrame, targets: DataFrame) -> DataFrame:
     """Tilt per source under which the expected words meet the target.
 
@@ -45,21 +64,11 @@ def solve_tilts(classes: DataFrame, targets: DataFrame) -> DataFrame:
     state = targets.join(mean, "key").where("target > 0").select("key", "target", "words", "mean", F.lit(-1e4).alias("low"), F.lit(1e4).alias("high"), F.log(F.col("target") / F.col("words")).alias("tilt"))
     state = state.checkpoint()
     for turn in range(1, TURNS + 1):
-        feature = F.col("size") / F.col("mean")
-        rate = tilted_rate(F.col("tilt"), feature)
-        words = F.col("n") * F.col("size") * rate
-        slope = F.when(rate < MOST, words * feature).otherwise(0.0)
-        sums = classes.join(state, "key").groupBy("key").agg(F.sum(words).alias("got"), F.sum(slope).alias("slope"))
-        short = F.col("got") < F.col("target")
-        state = state.join(sums, "key").withColumn("low", F.when(short, F.col("tilt")).otherwise(F.col("low"))).withColumn("high", F.when(short, F.col("high")).otherwise(F.col("tilt")))
-        newton = F.col("tilt") + (F.col("target") - F.col("got")) / F.when(F.col("slope") > 0, F.col("slope"))
-        inside = (newton > F.col("low")) & (newton < F.col("high"))
-        state = state.withColumn("off", F.abs(F.col("target") - F.col("got")) / F.col("target")).withColumn("tilt", F.when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2))
+        state = step_tilts(classes, state.drop("off"))
         if turn % 4 == 0:
             state = state.checkpoint()  # the plan would grow with every turn
             if state.where("off > 1e-4 and target < 2.9999 * words").isEmpty():
                 break
-        state = state.drop("got", "slope", "off")
     return state.select("key", "target", "mean", "tilt")
 
 
